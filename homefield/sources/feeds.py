@@ -90,7 +90,7 @@ def parse_money_meur(text) -> "Column":
     t = F.trim(F.regexp_replace(text, "€", ""))
     m = F.regexp_extract(t, r"^([0-9.]*[0-9](?:,[0-9]+)?)\s*(Tsd\.|Mio\.|Mrd\.)?$", 1)
     unit = F.regexp_extract(t, r"^([0-9.]*[0-9](?:,[0-9]+)?)\s*(Tsd\.|Mio\.|Mrd\.)?$", 2)
-    number = F.try_cast(F.regexp_replace(F.regexp_replace(m, r"\.", ""), ",", "."), "double")
+    number = F.regexp_replace(F.regexp_replace(m, r"\.", ""), ",", ".").try_cast("double")
     scale = F.when(unit == "Tsd.", 0.001).when(unit == "Mrd.", 1000.0).otherwise(1.0)
     return F.when(m != "", number * scale)
 
