@@ -37,6 +37,21 @@ def matches(spark: SparkSession, root: str) -> DataFrame:
     return _MATCHES[key]
 
 
+_DERIVED: dict[tuple, DataFrame] = {}
+
+
+def derived(spark: SparkSession, root: str, name: str, build) -> DataFrame:
+    """A table derived from the feeds of ``root``, built once per session.
+
+    ``build()`` returns the DataFrame; it is written below the shared
+    checkpoint folder (when configured) and the written table is reused.
+    """
+    key = (id(spark.sparkContext), spark.sparkContext.applicationId, root, _stamp(root), name)
+    if key not in _DERIVED:
+        _DERIVED[key] = materialize(build(), name)
+    return _DERIVED[key]
+
+
 def feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One raw feed table of ``root``."""
     return read_table(spark, root, name)

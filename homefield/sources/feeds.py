@@ -147,3 +147,40 @@ def load_attendance(attendance: DataFrame, aliases: DataFrame | None) -> DataFra
     # greatest attendance, then smallest venue: the minimum of (-attendance, venue)
     best = named.groupBy(*keys).agg(F.min(F.struct((-F.col("attendance")).alias("neg"), "venue")).alias("b"))
     return best.select(*keys, (-F.col("b.neg")).alias("attendance"), F.col("b.venue").alias("venue"))
+
+
+# --------------------------------------------------------------------- name audit
+def team_spellings(feeds: dict[str, DataFrame]) -> DataFrame:
+    """``(feed, raw)`` for every team spelling used by the feeds.
+
+    ``feeds`` maps a feed name to its raw table; team columns are taken
+    per feed (market values use their team cell, skipping date lines).
+    """
+    parts = []
+    columns = {"match_results": ["home_team", "away_team"], "team_ratings": ["name"],
+               "match_xg": ["team1", "team2"], "stadiums": ["team"], "attendance": ["home", "away"],
+               "fixtures": ["home", "away"]}
+    for name, df in feeds.items():
+        if name == "market_values":
+            rows = df.filter(F.col("value_text").isNotNull()).select(
+                squad_team_raw(F.col("cell_a"), F.col("cell_b")).alias("raw"))
+            parts.append(rows.select(F.lit(name).alias("feed"), "raw"))
+        elif name in columns:
+            for c in columns[name]:
+                parts.append(df.select(F.lit(name).alias("feed"), F.col(c).alias("raw")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.filter(F.col("raw").isNotNull()).distinct()
+
+
+def resolve_team_names(feeds: dict[str, DataFrame], aliases: DataFrame, match_teams: DataFrame) -> DataFrame:
+    """Every feed spelling with its resolved name and whether the match table knows it.
+
+    ``match_teams`` is a one-column (``team``) frame of match-table teams.
+    """
+    spellings = team_spellings(feeds)
+    dim = sized_broadcast(name_dimension(spellings.select("raw"), aliases))
+    known = sized_broadcast(match_teams.select(F.col("team").alias("resolved"), F.lit(True).alias("__k")).distinct())
+    out = spellings.join(dim.select("raw", "resolved"), "raw", "left").join(known, "resolved", "left")
+    return out.select("feed", "raw", "resolved", F.coalesce("__k", F.lit(False)).alias("in_matches"))

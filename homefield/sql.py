@@ -20,6 +20,12 @@ def norm_sql(expr: str) -> str:
     return f"regexp_replace(trim({kept}), ' {{2,}}', ' ', 'g')"
 
 
+def venue_sql(expr: str) -> str:
+    """DuckDB form of the venue spelling key of ``expr``."""
+    folded = f"replace(replace(replace(nfc_normalize({expr}), chr(160), ' '), chr(8239), ' '), chr(8201), ' ')"
+    return f"regexp_replace(trim(lower({folded})), '\\s+', ' ', 'g')"
+
+
 def _fragment(package: str, name: str) -> str | None:
     path = resources.files(package).joinpath(f"_{name}.sql")
     if not path.is_file():
@@ -38,6 +44,7 @@ def expand(text: str, package: str = "homefield.plans.sql") -> str:
 
     text = re.sub(r"\{([a-z_]+)\}", lambda m: m.group(0) if m.group(1) == "matches" else sub(m), text)
     text = re.sub(r"\{norm:([^{}]+)\}", lambda m: norm_sql(m.group(1)), text)
+    text = re.sub(r"\{venue:([^{}]+)\}", lambda m: venue_sql(m.group(1)), text)
     if "{matches}" in text:
         text = text.replace("{matches}", "(" + match_table_sql() + ")")
     return text
