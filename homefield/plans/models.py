@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from homefield.operators import elo, features
+from homefield.functions.stats import Z95
+from homefield.operators import elo, features, regression
+from homefield.operators import form as form_ops
+from homefield.operators import odds as odds_ops
+from homefield.operators.points import with_points
+from homefield.plans import crowds as crowd_plans
 from homefield.plans.context import derived, feed, matches
+from homefield.sources.match_files import MATCH_KEY
 
 
 def _ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -24,3 +31,82 @@ def fixture_features(spark: SparkSession, root: str) -> DataFrame:
 
 def screen_features(spark: SparkSession, root: str) -> DataFrame:
     return features.screen_features(match_features(spark, root))
+
+
+# ------------------------------------------------------------------ regressions
+def _delta(m: DataFrame) -> DataFrame:
+    return with_points(m).select(*MATCH_KEY, (F.col("home_pts") - F.col("away_pts")).cast("double").alias("delta"))
+
+
+def ols_robust(spark: SparkSession, root: str) -> DataFrame:
+    """Points difference on travel distance, HC1 standard errors."""
+    rows = (crowd_plans.travel_distance(spark, root).filter(F.col("distance_km").isNotNull())
+            .join(_delta(matches(spark, root)), MATCH_KEY))
+    terms = [regression.intercept(), regression.numeric("distance_km")]
+    return regression.ols_hc1(rows, "delta", terms, ["distance_km"])
+
+
+def ols_fixed_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Points difference on within-season rest difference with league and season fixed effects."""
+    m = matches(spark, root)
+    rows = (form_ops.rest_days(m).filter(F.col("rest_diff").isNotNull())
+            .select(*MATCH_KEY, F.col("rest_diff").cast("double").alias("rest_diff"))
+            .join(_delta(m), MATCH_KEY))
+    # level lists are bounded by the number of divisions and seasons
+    levels = rows.groupBy("league", "season_start").count().collect()
+    leagues = sorted({r.league for r in levels})
+    seasons = sorted({r.season_start for r in levels})
+    terms = ([regression.intercept(), regression.numeric("rest_diff")]
+             + regression.fixed_effects("league", leagues) + regression.fixed_effects("season_start", seasons))
+    return regression.ols_hc1(rows, "delta", terms, ["rest_diff", "league", "season_start"])
+
+
+def _glm_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Occupancy rows with a market home probability, occupancy standardised."""
+    def build() -> DataFrame:
+        occ = crowd_plans.stadium_occupancy(spark, root).filter(F.col("occupancy").isNotNull())
+        probs = odds_ops.implied_probabilities(matches(spark, root)).filter(F.col("p_home").isNotNull())
+        rows = (occ.join(probs.select(*MATCH_KEY, "p_home"), MATCH_KEY)
+                .join(matches(spark, root).select(*MATCH_KEY, "result"), MATCH_KEY)
+                .select(*MATCH_KEY, "occupancy", "p_home", F.when(F.col("result") == "H", 1.0).otherwise(0.0).alias("y")))
+        # one-row moments, joined map-side (a global window would pull every row into one task)
+        moments = rows.agg(F.avg("occupancy").alias("__mu"), F.stddev_samp("occupancy").alias("__sd"))
+        return rows.crossJoin(F.broadcast(moments)).select(
+            *MATCH_KEY, "occupancy", "p_home", "y",
+            ((F.col("occupancy") - F.col("__mu")) / F.col("__sd")).alias("z_occ"))
+    return derived(spark, root, "glm_rows", build)
+
+
+_GLM_TERMS = [regression.intercept(), regression.numeric("z_occ"), regression.numeric("p_home")]
+
+
+def _glm_fit(spark: SparkSession, root: str) -> regression.LogitFit:
+    return regression.logit(_glm_rows(spark, root), "y", _GLM_TERMS, ["z_occ", "p_home"])
+
+
+def binomial_glm(spark: SparkSession, root: str) -> DataFrame:
+    """Home win on standardised occupancy and market home probability (logit)."""
+    return _glm_fit(spark, root).table(spark)
+
+
+def glm_effect_curve(spark: SparkSession, root: str, points: int = 200) -> DataFrame:
+    """Predicted home-win probability over the occupancy range, market probability at its mean."""
+    fit = _glm_fit(spark, root)
+    rows = _glm_rows(spark, root)
+    stats = rows.agg(F.percentile("occupancy", 0.01).alias("lo"), F.percentile("occupancy", 0.99).alias("hi"),
+                     F.avg("occupancy").alias("mu"), F.stddev_samp("occupancy").alias("sd"),
+                     F.avg("p_home").alias("p_mean"))
+    b, v = fit.coef, fit.cov
+    grid = spark.range(1, points + 1).select(F.col("id").cast("int").alias("point")).crossJoin(stats)
+    occ = F.col("lo") + (F.col("point") - 1) * (F.col("hi") - F.col("lo")) / F.lit(points - 1)
+    x = [F.lit(1.0), (F.col("occupancy") - F.col("mu")) / F.col("sd"), F.col("p_mean")]
+    eta = sum((x[i] * float(b[i]) for i in range(3)), F.lit(0.0))
+    var = sum((x[i] * x[j] * float(v[i, j]) for i in range(3) for j in range(3)), F.lit(0.0))
+    se = F.sqrt(var)
+
+    def sigmoid(e):
+        return 1.0 / (1.0 + F.exp(-e))
+
+    out = grid.withColumn("occupancy", occ)
+    return out.select("point", "occupancy", sigmoid(eta).alias("prob"),
+                      sigmoid(eta - Z95 * se).alias("low"), sigmoid(eta + Z95 * se).alias("high"))
