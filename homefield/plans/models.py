@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homefield.functions.stats import Z95
-from homefield.operators import elo, features, regression
+from homefield.operators import elo, features, outcome, regression
 from homefield.operators import form as form_ops
 from homefield.operators import odds as odds_ops
 from homefield.operators.points import with_points
 from homefield.plans import crowds as crowd_plans
 from homefield.plans.context import derived, feed, matches
+from homefield.session import materialize
 from homefield.sources.match_files import MATCH_KEY
 
 
@@ -110,3 +111,65 @@ def glm_effect_curve(spark: SparkSession, root: str, points: int = 200) -> DataF
     out = grid.withColumn("occupancy", occ)
     return out.select("point", "occupancy", sigmoid(eta).alias("prob"),
                       sigmoid(eta - Z95 * se).alias("low"), sigmoid(eta + Z95 * se).alias("high"))
+
+
+# ------------------------------------------------------------------ outcome model
+def outcome_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Coefficients of the class-balanced three-outcome logit on every match feature row."""
+    model = outcome.fit_balanced(match_features(spark, root))
+    return spark.createDataFrame(outcome.coefficient_table(model), "class INT, term STRING, coef DOUBLE")
+
+
+def predict_fixtures(spark: SparkSession, root: str) -> DataFrame:
+    """Calibrated home/draw/away probabilities and the most likely result of every fixture."""
+    model = outcome.fit_outcome_model(match_features(spark, root))
+    scored = model.predict(fixture_features(spark, root))
+    return scored.select("fixture_id", "home_team", "away_team", "kickoff_date", "p_home", "p_draw", "p_away",
+                         outcome.predicted_class(F.col("p_home"), F.col("p_draw"), F.col("p_away")).alias("predicted"))
+
+
+def walk_forward_metrics(spark: SparkSession, root: str, splits: int = 5) -> DataFrame:
+    """Accuracy, log loss and Brier score of the calibrated model on each forward-chaining fold.
+
+    Fold k trains on every match before its test block. Each fold also
+    reports the log loss of predicting the training rows' class shares;
+    the last two rows are the mean and sample deviation over folds.
+    """
+    m = matches(spark, root)
+    rows = match_features(spark, root).join(form_ops.time_series_folds(m, splits).select(
+        *MATCH_KEY, "position", "test_fold"), MATCH_KEY)
+    rows = materialize(rows, "fold_rows")
+    per_fold = []
+    for k in range(1, splits + 1):
+        start = rows.filter(F.col("test_fold") == k).agg(F.min("position")).first()[0]
+        if start is None:
+            continue
+        train = rows.filter(F.col("position") < start)
+        test = rows.filter(F.col("test_fold") == k)
+        scored = outcome.fit_outcome_model(train).predict(test)
+        mc = outcome.metric_columns(F.col("label"), F.col("p_home"), F.col("p_draw"), F.col("p_away"))
+        shares = train.groupBy("label").agg(F.count(F.lit(1)).alias("__c")).crossJoin(
+            train.agg(F.count(F.lit(1)).alias("__n"))).select("label", (F.col("__c") / F.col("__n")).alias("__share"))
+        base_loss = -F.log(F.greatest(F.coalesce(F.col("__share"), F.lit(0.0)), F.lit(outcome.EPS)))
+        per_fold.append(
+            scored.join(F.broadcast(shares), "label", "left").agg(
+                F.count(F.lit(1)).alias("n_test"), F.avg(mc["hit"]).alias("accuracy"),
+                F.avg(mc["loss"]).alias("log_loss"), F.avg(mc["brier"]).alias("brier"),
+                F.avg(base_loss).alias("baseline_log_loss"))
+            .select(F.lit(str(k)).alias("fold"), F.lit(start).cast("long").alias("n_train"), "*"))
+    folds = per_fold[0]
+    for extra in per_fold[1:]:
+        folds = folds.unionByName(extra)
+    folds = materialize(folds, "fold_metrics")
+    metrics = ["accuracy", "log_loss", "brier", "baseline_log_loss"]
+    summary = [folds.agg(*[getattr(F, fn)(c).alias(c) for c in metrics]).select(
+        F.lit(label).alias("fold"), F.lit(None).cast("long").alias("n_train"), F.lit(None).cast("long").alias("n_test"),
+        *metrics) for label, fn in (("mean", "avg"), ("sd", "stddev_samp"))]
+    return folds.select("fold", "n_train", "n_test", *metrics).unionByName(summary[0]).unionByName(summary[1])
+
+
+def permutation_importance(spark: SparkSession, root: str, repeats: int = 5) -> DataFrame:
+    """In-sample rise in log loss of the balanced logit when each feature is shuffled."""
+    rows = match_features(spark, root)
+    model = outcome.fit_balanced(rows)
+    return outcome.permutation_importance(rows, model, repeats=repeats)
