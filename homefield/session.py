@@ -67,6 +67,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def state_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for the state of an incremental job (stored tables, stream checkpoints).
+
+    The shared ``spark.checkpoint.dir`` when the session names one, else the
+    session's streaming checkpoint root ``spark.sql.streaming.checkpointLocation``,
+    else its warehouse folder ``spark.sql.warehouse.dir``: all locations the
+    session's configuration declares as storage, never a guessed local folder.
+    """
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.streaming.checkpointLocation", None) \
+        or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Cut the lineage of ``df`` by writing it as Parquet below the shared
     checkpoint folder and reading it back.
