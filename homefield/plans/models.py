@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homefield.functions.stats import Z95
-from homefield.operators import elo, features, outcome, regression
+from homefield.operators import elo, features, outcome, regression, smoothing
 from homefield.operators import form as form_ops
 from homefield.operators import odds as odds_ops
 from homefield.operators.points import with_points
@@ -173,3 +173,22 @@ def permutation_importance(spark: SparkSession, root: str, repeats: int = 5) ->
     rows = match_features(spark, root)
     model = outcome.fit_balanced(rows)
     return outcome.permutation_importance(rows, model, repeats=repeats)
+
+
+# ------------------------------------------------------------------ curves and cohorts
+def lowess_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Robust LOWESS of points difference on matchday per league and on occupancy (all leagues)."""
+    m = matches(spark, root)
+    points = smoothing.curve_points(m, form_ops.matchday(m), crowd_plans.stadium_occupancy(spark, root))
+    return smoothing.lowess_curves(points)
+
+
+def cohort_vs_league(spark: SparkSession, root: str, cohort: DataFrame | None = None) -> DataFrame:
+    """Away points of a cohort of teams against the rest of each league.
+
+    ``cohort`` is a one-column frame ``team``; by default the clubs whose
+    grounds share a city with another club's ground.
+    """
+    if cohort is None:
+        cohort = smoothing.shared_city_cohort(crowd_plans.load_stadiums(spark, root))
+    return smoothing.cohort_vs_league(matches(spark, root), cohort)
