@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homefield.functions.stats import Z95
-from homefield.operators import elo, features, outcome, regression, smoothing
+from homefield.operators import elo, features, outcome, regression, similarity, smoothing
 from homefield.operators import form as form_ops
 from homefield.operators import odds as odds_ops
 from homefield.operators.points import with_points
@@ -192,3 +192,8 @@ def cohort_vs_league(spark: SparkSession, root: str, cohort: DataFrame | None =
     if cohort is None:
         cohort = smoothing.shared_city_cohort(crowd_plans.load_stadiums(spark, root))
     return smoothing.cohort_vs_league(matches(spark, root), cohort)
+
+
+def attach_market_values(spark: SparkSession, root: str) -> DataFrame:
+    """Squad values of both teams (exact or most similar name) and their difference, per match."""
+    return similarity.attach_market_values(matches(spark, root), crowd_plans.load_market_values(spark, root))
