@@ -132,8 +132,9 @@ def walk_forward_metrics(spark: SparkSession, root: str, splits: int = 5) -> Dat
     """Accuracy, log loss and Brier score of the calibrated model on each forward-chaining fold.
 
     Fold k trains on every match before its test block. Each fold also
-    reports the log loss of predicting the training rows' class shares;
-    the last two rows are the mean and sample deviation over folds.
+    reports the log loss of predicting the training rows' class shares.
+    The Brier score is the mean of the three one-class Brier scores; the
+    last two rows are the mean and the population deviation over folds.
     """
     m = matches(spark, root)
     rows = match_features(spark, root).join(form_ops.time_series_folds(m, splits).select(
@@ -164,7 +165,7 @@ def walk_forward_metrics(spark: SparkSession, root: str, splits: int = 5) -> Dat
     metrics = ["accuracy", "log_loss", "brier", "baseline_log_loss"]
     summary = [folds.agg(*[getattr(F, fn)(c).alias(c) for c in metrics]).select(
         F.lit(label).alias("fold"), F.lit(None).cast("long").alias("n_train"), F.lit(None).cast("long").alias("n_test"),
-        *metrics) for label, fn in (("mean", "avg"), ("sd", "stddev_samp"))]
+        *metrics) for label, fn in (("mean", "avg"), ("sd", "stddev_pop"))]
     return folds.select("fold", "n_train", "n_test", *metrics).unionByName(summary[0]).unionByName(summary[1])
 
 
