@@ -113,26 +113,33 @@ def odds_binned_response(matches: DataFrame, q: int = 10) -> DataFrame:
 
 
 def binary_metrics(matches: DataFrame, buckets: int = 1024) -> DataFrame:
-    """Brier score, clipped log loss and tie-aware rank AUC of ``p_home`` for home wins.
+    """Brier score, clipped log loss and tie-aware rank AUC of ``p_home`` for home wins."""
+    m = with_points(with_implied(matches)).filter(F.col("p_home").isNotNull()).select(
+        F.col("p_home").alias("p"), F.col("home_win").cast("int").alias("y"))
+    return score_metrics(m, [], buckets)
+
+
+def score_metrics(scored: DataFrame, keys: list[str], buckets: int = 1024) -> DataFrame:
+    """Per group of ``keys``: n, Brier score, clipped log loss and rank AUC of ``p`` for a 0/1 ``y``.
 
     AUC uses mean ranks of tied scores. Ranks come from counts per distinct
     score: a cumulative count within fixed-width score buckets (a window
-    partitioned by bucket) plus the count of all lower buckets (a
-    ``buckets``-row table), so no single task sees every score.
+    partitioned by group and bucket) plus the count of all lower buckets (a
+    ``buckets``-row table per group), so no single task sees every score.
     """
-    m = with_points(with_implied(matches)).filter(F.col("p_home").isNotNull()).select(
-        F.col("p_home").alias("p"), F.col("home_win").cast("int").alias("y"))
-    per_score = m.groupBy("p").agg(F.count(F.lit(1)).alias("c"), F.sum("y").alias("pos")).withColumn(
+    per_score = scored.groupBy(*keys, "p").agg(F.count(F.lit(1)).alias("c"), F.sum("y").alias("pos")).withColumn(
         "bucket", F.least(F.floor(F.col("p") * buckets), F.lit(buckets - 1)).cast("int"))
-    bucket_tot = per_score.groupBy("bucket").agg(F.sum("c").alias("bc"))
+    bucket_tot = per_score.groupBy(*keys, "bucket").agg(F.sum("c").alias("bc"))
     below = bucket_tot.withColumn("before", F.coalesce(F.sum("bc").over(
-        Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).select("bucket", "before")
-    w = Window.partitionBy("bucket").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.join(F.broadcast(below), "bucket").withColumn(
+        Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).select(
+        *keys, "bucket", "before")
+    w = Window.partitionBy(*keys, "bucket").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = per_score.join(below, keys + ["bucket"]).withColumn(
         "lower", F.col("before") + F.coalesce(F.sum("c").over(w), F.lit(0)))
     p, c, pos = F.col("p"), F.col("c"), F.col("pos")
     q = clip(p, 1e-12, 1 - 1e-12)
-    sums = ranked.agg(
+    grouped = ranked.groupBy(*keys) if keys else ranked
+    sums = grouped.agg(
         F.sum("c").alias("n"), F.sum("pos").alias("n1"),
         F.sum(pos * (p - 1) ** 2 + (c - pos) * p ** 2).alias("__se"),
         F.sum(pos * F.log(q) + (c - pos) * F.log(1 - q)).alias("__ll"),
@@ -140,7 +147,7 @@ def binary_metrics(matches: DataFrame, buckets: int = 1024) -> DataFrame:
         F.sum(pos * (F.col("lower") + (c + 1) / 2.0)).alias("__r1"))
     n1, n0 = F.col("n1"), F.col("n") - F.col("n1")
     auc = F.when((n1 > 0) & (n0 > 0), (F.col("__r1") - n1 * (n1 + 1) / 2.0) / (n1 * n0))
-    return sums.select("n", (F.col("__se") / F.col("n")).alias("brier"),
+    return sums.select(*keys, "n", (F.col("__se") / F.col("n")).alias("brier"),
                        (-F.col("__ll") / F.col("n")).alias("log_loss"), auc.alias("auc"))
 
 
