@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homefield.functions.stats import Z95
-from homefield.operators import elo, features, outcome, regression, similarity, smoothing
+from homefield.operators import elo, features, outcome, regression, selection, similarity, smoothing
 from homefield.operators import form as form_ops
 from homefield.operators import odds as odds_ops
 from homefield.operators.points import with_points
@@ -198,3 +198,10 @@ def cohort_vs_league(spark: SparkSession, root: str, cohort: DataFrame | None =
 def attach_market_values(spark: SparkSession, root: str) -> DataFrame:
     """Squad values of both teams (exact or most similar name) and their difference, per match."""
     return similarity.attach_market_values(matches(spark, root), crowd_plans.load_market_values(spark, root))
+
+
+def compare_feature_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Shuffled five-fold logit metrics of seven pre-match feature sets, each on its own complete rows."""
+    rows = derived(spark, root, "factor_rows", lambda: selection.factor_rows(
+        matches(spark, root), crowd_plans.load_team_ratings(spark, root)))
+    return selection.compare_feature_sets(rows)
