@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homefield.functions.stats import Z95
-from homefield.operators import elo, features, outcome, regression, selection, similarity, smoothing
+from homefield.operators import binning, elo, features, outcome, regression, selection, similarity, smoothing
 from homefield.operators import form as form_ops
 from homefield.operators import odds as odds_ops
 from homefield.operators.points import with_points
@@ -94,7 +94,8 @@ def glm_effect_curve(spark: SparkSession, root: str, points: int = 200) -> DataF
     """Predicted home-win probability over the occupancy range, market probability at its mean."""
     fit = _glm_fit(spark, root)
     rows = _glm_rows(spark, root)
-    stats = rows.agg(F.percentile("occupancy", 0.01).alias("lo"), F.percentile("occupancy", 0.99).alias("hi"),
+    lo, hi = binning.exact_quantiles(rows, "occupancy", [0.01, 0.99])
+    stats = rows.agg(F.lit(lo).alias("lo"), F.lit(hi).alias("hi"),
                      F.avg("occupancy").alias("mu"), F.stddev_samp("occupancy").alias("sd"),
                      F.avg("p_home").alias("p_mean"))
     b, v = fit.coef, fit.cov

@@ -60,3 +60,15 @@ def test_cohort_vs_league_matches_pandas(spark):
             se = math.sqrt(c[3] / c[0] + o[3] / o[0]) if c[0] > 1 and o[0] > 1 else float("nan")
             if se > 0:
                 assert math.isclose(r.welch_t, (c[1] - o[1]) / se, rel_tol=1e-9)
+
+
+def test_exact_quantiles_match_numpy_across_partitions(spark):
+    from homefield.operators.binning import exact_quantiles
+    rng = np.random.default_rng(3)
+    # ties, a long tail and a few nulls, spread over many partitions
+    values = np.r_[rng.integers(0, 50, 4000).astype(float), rng.exponential(10, 3000), np.full(500, 7.0)]
+    pdf = pd.DataFrame({"x": values})
+    df = spark.createDataFrame(pdf).unionByName(spark.createDataFrame([(None,)], "x DOUBLE")).repartition(13)
+    probs = [0.0, 0.01, 0.1, 0.25, 0.5, 0.9, 0.99, 1.0]
+    got = exact_quantiles(df, "x", probs)
+    np.testing.assert_allclose(got, np.quantile(values, probs), rtol=1e-12)
