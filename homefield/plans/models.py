@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,11 +143,11 @@ def walk_forward_metrics(spark: SparkSession, root: str, splits: int = 5) -> Dat
     rows = match_features(spark, root).join(form_ops.time_series_folds(m, splits).select(
         *MATCH_KEY, "position", "test_fold"), MATCH_KEY)
     rows = materialize(rows, "fold_rows")
-    per_fold = []
-    for k in range(1, splits + 1):
-        start = rows.filter(F.col("test_fold") == k).agg(F.min("position")).first()[0]
-        if start is None:
-            continue
+    starts = {r["test_fold"]: r["start"] for r in rows.filter(F.col("test_fold").isNotNull()).groupBy("test_fold")
+              .agg(F.min("position").alias("start")).collect()}
+
+    def evaluate(k: int):
+        start = starts[k]
         train = rows.filter(F.col("position") < start)
         test = rows.filter(F.col("test_fold") == k)
         scored = outcome.fit_outcome_model(train).predict(test)
@@ -153,15 +155,17 @@ def walk_forward_metrics(spark: SparkSession, root: str, splits: int = 5) -> Dat
         shares = train.groupBy("label").agg(F.count(F.lit(1)).alias("__c")).crossJoin(
             train.agg(F.count(F.lit(1)).alias("__n"))).select("label", (F.col("__c") / F.col("__n")).alias("__share"))
         base_loss = -F.log(F.greatest(F.coalesce(F.col("__share"), F.lit(0.0)), F.lit(outcome.EPS)))
-        per_fold.append(
-            scored.join(F.broadcast(shares), "label", "left").agg(
-                F.count(F.lit(1)).alias("n_test"), F.avg(mc["hit"]).alias("accuracy"),
-                F.avg(mc["loss"]).alias("log_loss"), F.avg(mc["brier"]).alias("brier"),
-                F.avg(base_loss).alias("baseline_log_loss"))
-            .select(F.lit(str(k)).alias("fold"), F.lit(start).cast("long").alias("n_train"), "*"))
-    folds = per_fold[0]
-    for extra in per_fold[1:]:
-        folds = folds.unionByName(extra)
+        r = scored.join(F.broadcast(shares), "label", "left").agg(
+            F.count(F.lit(1)).alias("n_test"), F.avg(mc["hit"]).alias("accuracy"),
+            F.avg(mc["loss"]).alias("log_loss"), F.avg(mc["brier"]).alias("brier"),
+            F.avg(base_loss).alias("baseline_log_loss")).first()
+        return (str(k), int(start), int(r.n_test), r.accuracy, r.log_loss, r.brier, r.baseline_log_loss)
+
+    # the folds are independent fits, run as concurrent Spark jobs (as MLlib's CrossValidator does)
+    with ThreadPoolExecutor(max_workers=max(1, len(starts))) as pool:
+        results = list(pool.map(evaluate, sorted(starts)))
+    folds = spark.createDataFrame(results, "fold STRING, n_train BIGINT, n_test BIGINT, accuracy DOUBLE, "
+                                           "log_loss DOUBLE, brier DOUBLE, baseline_log_loss DOUBLE")
     folds = materialize(folds, "fold_metrics")
     metrics = ["accuracy", "log_loss", "brier", "baseline_log_loss"]
     summary = [folds.agg(*[getattr(F, fn)(c).alias(c) for c in metrics]).select(
