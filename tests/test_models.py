@@ -279,3 +279,32 @@ def test_permutation_importance_rises_for_market_prices(spark):
     assert (got["repeats"] == 5).all()
     assert got.loc["p_b365_home", "mean_rise"] > 0
     assert abs(got.loc["home_flag", "mean_rise"]) < 1e-12
+
+
+def test_fixture_features_ignore_matches_on_kickoff_day(spark):
+    import datetime as dt
+    from homefield.operators.features import fixture_features
+    # made-up history: two earlier meetings, then one on the fixture's own kickoff day
+    d1, d2, d3 = dt.date(2020, 8, 1), dt.date(2020, 8, 10), dt.date(2020, 8, 20)
+    rows = [("TL1", 2020, d1, "alpha", "beta", 2, 0, "H"), ("TL1", 2020, d2, "beta", "alpha", 1, 1, "D"),
+            ("TL1", 2020, d3, "alpha", "beta", 0, 1, "A")]
+    m = spark.createDataFrame(rows, "league STRING, season_start INT, match_date DATE, home_team STRING, "
+                                    "away_team STRING, home_goals INT, away_goals INT, result STRING")
+    ratings = spark.createDataFrame(
+        [("TL1", 2020, d1, "alpha", "beta", 1510.0, 1490.0), ("TL1", 2020, d2, "beta", "alpha", 1489.0, 1511.0),
+         ("TL1", 2020, d3, "alpha", "beta", 1490.0, 1509.0)],
+        "league STRING, season_start INT, match_date DATE, home_team STRING, away_team STRING, "
+        "home_post DOUBLE, away_post DOUBLE")
+    fx = spark.createDataFrame([(1, "alpha", "beta", d3, 2.0, 3.0, 4.0)],
+                               "fixture_id BIGINT, home_team STRING, away_team STRING, kickoff_date DATE, "
+                               "odds_h DOUBLE, odds_d DOUBLE, odds_a DOUBLE")
+    got = fixture_features(m, fx, ratings).first()
+    # only the matches of d1 and d2 count: alpha won at home (3 points) and drew away (1 point)
+    assert got.h2h_points == 2.0
+    # alpha's home points (d1: 3) against beta's away points (d1: 0)
+    assert got.form_diff == 3.0
+    # ratings after d2: alpha 1511 (away there), beta 1489
+    assert got.elo_diff == 22.0
+    # both last played on d2, ten days before kickoff
+    assert got.rest_diff == 0.0
+    assert math.isclose(got.p_b365_home, 0.5 / (0.5 + 1 / 3 + 0.25))
