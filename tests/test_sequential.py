@@ -7,7 +7,8 @@ import math
 import numpy as np
 
 from compare import data_dir, duck
-from homefield.plans import factors, form
+from homefield.operators import elo
+from homefield.plans import context, factors, form
 from homefield.sql import match_table_sql
 
 START, K, HOME_EDGE = 1500.0, 20.0, 60.0
@@ -28,6 +29,35 @@ def _replay(m):
     return out, ratings
 
 
+def _check_elo(got, want, ratings):
+    assert len(got) == len(want)
+    for r in got.itertuples(index=False):
+        key = (r.league, r.season_start, str(r.match_date)[:10], r.home_team, r.away_team)
+        exp = want[key]
+        assert all(math.isclose(a, b, rel_tol=1e-9) for a, b in
+                   zip((r.home_pre, r.away_pre, r.exp_home, r.home_post, r.away_post), exp))
+    assert math.isclose(sum(ratings.values()), START * len(ratings), rel_tol=1e-12)
+
+
+def test_elo_blocks_carry_ratings_exactly(spark):
+    """Tiny date blocks force many block-to-block hand-overs of team ratings."""
+    for scale in ["sf0.001", "odd"]:
+        root = data_dir(scale)
+        got = elo.elo_ratings(context.matches(spark, root), max_block_matches=150).toPandas()
+        _check_elo(got, *_replay(duck(root).sql(match_table_sql()).df()))
+
+
+def test_elo_date_blocks_are_bounded(spark):
+    root = data_dir("sf0.001")
+    m = context.matches(spark, root)
+    days = elo.date_blocks(m, 150)
+    sizes = m.join(days, "match_date").groupBy("block").count().toPandas()
+    per_day = m.groupBy("match_date").count().agg({"count": "max"}).first()[0]
+    assert len(sizes) > 1
+    assert sorted(sizes["block"]) == list(range(len(sizes)))
+    assert sizes["count"].max() < 150 + per_day
+
+
 def test_elo_matches_sequential_replay(spark):
     for scale in ["sf0.001", "odd"]:
         root = data_dir(scale)
