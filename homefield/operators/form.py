@@ -47,13 +47,25 @@ def _before(partition: list[str], n: int | None = None) -> Window:
     return w.rowsBetween(Window.unboundedPreceding if n is None else -n, -1)
 
 
+# Form values are means of a few points (rationals with small denominators),
+# so differences that are equal in exact arithmetic can come out one ulp
+# apart (1.2 - 1.25 against 0.2 - 0.25). Rounding the difference to this many
+# decimals makes equal differences equal, which quantile bins and ties rely on.
+DIFF_DIGITS = 12
+
+
+def form_difference(home: Column, away: Column) -> Column:
+    """``home - away`` with the float noise of equal differences removed."""
+    return F.round(home - away, DIFF_DIGITS)
+
+
 def side_form(matches: DataFrame, n: int = 5) -> DataFrame:
     """Mean points in the home team's last ``n`` home games and the away team's last ``n`` away games."""
     m = with_points(matches)
     hf = F.avg("home_pts").over(_before(["home_team"], n))
     af = F.avg("away_pts").over(_before(["away_team"], n))
     return m.select(*MATCH_KEY, hf.alias("home_form"), af.alias("away_form")).withColumn(
-        "form_diff", F.col("home_form") - F.col("away_form"))
+        "form_diff", form_difference(F.col("home_form"), F.col("away_form")))
 
 
 def rolling_form(matches: DataFrame, n: int = 5, min_count: int = 2) -> DataFrame:
@@ -61,7 +73,7 @@ def rolling_form(matches: DataFrame, n: int = 5, min_count: int = 2) -> DataFram
     w = _before(["league", "season_start", "team"], n)
     rows = team_rows(matches).withColumn(
         "form", F.when(F.count(F.lit(1)).over(w) >= min_count, F.avg("points").over(w)))
-    return fold_sides(rows, ["form"]).withColumn("form_diff", F.col("home_form") - F.col("away_form"))
+    return fold_sides(rows, ["form"]).withColumn("form_diff", form_difference(F.col("home_form"), F.col("away_form")))
 
 
 def head_to_head(matches: DataFrame, k: int = 3) -> DataFrame:

@@ -2,8 +2,8 @@ WITH p AS (SELECT * FROM ({priced}) WHERE p_home IS NOT NULL),
 c AS (SELECT regr_intercept(delta, p_home) AS a, regr_slope(delta, p_home) AS b FROM p),
 f AS (
   SELECT league, season_start, match_date, home_team, away_team,
-    avg(hp) OVER (PARTITION BY home_team ORDER BY match_date, league, season_start, home_team, away_team ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
-    - avg(ap) OVER (PARTITION BY away_team ORDER BY match_date, league, season_start, home_team, away_team ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS form_diff
+    round(avg(hp) OVER (PARTITION BY home_team ORDER BY match_date, league, season_start, home_team, away_team ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+    - avg(ap) OVER (PARTITION BY away_team ORDER BY match_date, league, season_start, home_team, away_team ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), 12) AS form_diff
   FROM ({pts})
 ),
 t AS (SELECT f.form_diff, p.delta - c.a - c.b * p.p_home AS resid FROM p JOIN f USING (league, season_start, match_date, home_team, away_team), c WHERE f.form_diff IS NOT NULL),

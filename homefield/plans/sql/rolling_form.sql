@@ -8,4 +8,4 @@ g AS (
     max(CASE WHEN side = 'home' THEN form END) AS home_form, max(CASE WHEN side = 'away' THEN form END) AS away_form
   FROM f GROUP BY ALL
 )
-SELECT *, home_form - away_form AS form_diff FROM g
+SELECT *, round(home_form - away_form, 12) AS form_diff FROM g

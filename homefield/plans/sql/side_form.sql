@@ -5,4 +5,4 @@ f AS (
     avg(ap) OVER (PARTITION BY away_team ORDER BY match_date, league, season_start, home_team, away_team ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS away_form
   FROM p
 )
-SELECT *, home_form - away_form AS form_diff FROM f
+SELECT *, round(home_form - away_form, 12) AS form_diff FROM f
