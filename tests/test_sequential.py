@@ -58,6 +58,14 @@ def test_elo_date_blocks_are_bounded(spark):
     assert sizes["count"].max() < 150 + per_day
 
 
+def test_elo_of_no_matches_is_empty(spark):
+    m = context.matches(spark, data_dir("sf0.001"))
+    out = elo.elo_ratings(m.limit(0))
+    assert out.count() == 0
+    assert out.columns == ["league", "season_start", "match_date", "home_team", "away_team", "home_pre",
+                           "away_pre", "elo_diff", "exp_home", "home_post", "away_post"]
+
+
 def test_elo_matches_sequential_replay(spark):
     for scale in ["sf0.001", "odd"]:
         root = data_dir(scale)
