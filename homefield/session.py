@@ -86,12 +86,11 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
 
     The written table keeps column pruning and filter pushdown for every
     later reader, and a lost executor only re-reads files instead of
-    replaying the lineage. Without a configured folder ``df`` is returned
-    unchanged (it is then recomputed from its sources on reuse).
+    replaying the lineage. Every reader sees the same rows, whatever the
+    session's settings: without a checkpoint folder the table goes to the
+    next storage location that the session declares (see ``state_path``).
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
-    path = scratch_path(df.sparkSession, name)
+    path = state_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
