@@ -7,10 +7,18 @@ with digests of the operator's result.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homefield.llm import licenses, mixing
+from homefield.llm import contamination, licenses, mixing, token_files, warc
+from homefield.session import state_path
+
+#: Tokenizer file within the folder that TOKENIZER_DIR names, and the id that ends a document.
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 2
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +39,31 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
         F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
         F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("license_labels", ",").alias("labels"),
         F.col("license_score").alias("score"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that lie in passages of the benchmark, and the items they come from."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = contamination.find_benchmark_passages(docs, read_table(spark, folder, "benchmark"))
+    items = F.array_sort(F.array_distinct("hit_items"))
+    return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written as WARC archives and read back."""
+    path = state_path(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), path)
+    return warc.page_records(warc.read_archives(spark, path))
+
+
+def tokenizer_json(folder: str | None = None) -> str:
+    """The tokenizer's definition; ``folder`` defaults to the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text()
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents written as token ids and read back: place, number and checksum of each document's ids."""
+    path = state_path(spark, "tokens")
+    token_files.write_token_files(read_table(spark, folder, "documents"), path, tokenizer_json(), END_ID)
+    return token_files.token_index(spark, path)
