@@ -13,12 +13,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homefield.llm import contamination, licenses, mixing, token_files, warc
+from homefield.llm import contamination, licenses, mixing, near_duplicates, quality, repeats, token_files, toxicity, warc
 from homefield.session import state_path
 
 #: Tokenizer file within the folder that TOKENIZER_DIR names, and the id that ends a document.
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+#: Documents of this expected severity or more count as toxic.
+REJECTED_SEVERITY = 0.5
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +69,38 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = state_path(spark, "tokens")
     token_files.write_token_files(read_table(spark, folder, "documents"), path, tokenizer_json(), END_ID)
     return token_files.token_index(spark, path)
+
+
+def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected toxicity of each document, with a model fitted on the labelled ones."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit_severity(docs, read_table(spark, folder, "labels"), "toxic")
+    return toxicity.score_severity(docs, model).select(
+        "doc_id", "severity", "grade", (F.col("severity") >= REJECTED_SEVERITY).alias("toxic"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, with a model trained on labelled ones; a third of the ids is held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = quality.fit_quality(docs, read_table(spark, folder, "labels").where(~held_out), "quality")
+    score = F.col("quality_score")
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without byte strings that occur earlier."""
+    found = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", (F.octet_length("kept") + removed).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near duplicates of each document, named by its smallest id, with the document's copies and links."""
+    docs = near_duplicates.with_row_id(read_table(spark, folder, "documents").select("doc_id", "text"))
+    found = near_duplicates.duplicate_classes(docs)
+    named = docs.select("row_id", "doc_id").join(found, "row_id")
+    names = named.groupBy(F.col("class_row").alias("of")).agg(F.min("doc_id").alias("class_id"))
+    return named.join(names, F.col("class_row") == F.col("of")).select("doc_id", "class_id", "copies", "links")

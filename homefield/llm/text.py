@@ -9,7 +9,7 @@ borders need no decoding.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,7 @@ _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32,
                   np.where((_BYTES >= 97) & (_BYTES <= 122) | (_BYTES >= 48) & (_BYTES <= 57) | (_BYTES >= 128),
                            _BYTES, 0)).astype(np.uint8)
 _VALUES = np.random.default_rng(20_011).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+_ALL_VALUES = _VALUES.copy()
 _VALUES[0] = 0
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: dict[str, np.ndarray] = {}
@@ -59,6 +60,47 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"], _POWERS["down"]
 
 
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, whole: bool = True) -> np.ndarray:
+    """64-bit hashes of the byte ranges from each start to its end.
+
+    Bytes between the ranges have the value 0, unless ``whole`` is false: then the ranges may end early.
+    """
+    hashes = np.empty(len(starts), np.uint64)
+    # positions count from the first range of each block, so one small table of powers serves every length
+    at = 0
+    while at < len(starts):
+        end = max(at + 1, int(np.searchsorted(starts, starts[at] + STEP_BYTES // 4)))
+        base = starts[at]
+        up, down = _powers(int(ends[end - 1] - base))
+        scaled = values[base:ends[end - 1]] * up[:ends[end - 1] - base]
+        if whole:
+            sums = np.add.reduceat(scaled, starts[at:end] - base)
+        else:
+            until = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scaled)])
+            sums = until[ends[at:end] - base] - until[starts[at:end] - base]
+        hashes[at:end] = sums * down[starts[at:end] - base]
+        at = end
+    return mix(hashes)
+
+
+def byte_prefix_hashes(data: np.ndarray, kind: int = 0) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """A function that hashes any byte ranges, given by starts and sizes; each ``kind`` hashes differently."""
+    up, down = _powers(len(data) + 1)
+    until = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_ALL_VALUES if not kind else mix(_ALL_VALUES + np.uint64(kind)))[data] * up[:len(data)], out=until[1:])
+    return lambda starts, sizes: (until[starts + sizes] - until[starts]) * down[starts]
+
+
+def word_values(data: np.ndarray) -> np.ndarray:
+    """The value of each byte in the hashes of words: the same for A-Z and a-z, and 0 between words."""
+    return _VALUES[_LOWER[data]]
+
+
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """The value of each byte in ``range_hashes``; no byte has the value 0."""
+    return _ALL_VALUES[data]
+
+
 @dataclass
 class Words:
     """Words of consecutive texts: byte range and 64-bit hash of each, and the first word of each text."""
@@ -108,17 +150,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     if not len(starts):
         return Words(starts, ends, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    hashes = np.empty(len(starts), np.uint64)
-    # positions count from the first word of each block, so one small table of powers serves every length
-    at = 0
-    while at < len(starts):
-        end = max(at + 1, int(np.searchsorted(starts, starts[at] + STEP_BYTES // 4)))
-        base = starts[at]
-        up, down = _powers(int(ends[end - 1] - base))
-        values = _VALUES[low[base:ends[end - 1]]] * up[:ends[end - 1] - base]
-        hashes[at:end] = np.add.reduceat(values, starts[at:end] - base) * down[starts[at:end] - base]
-        at = end
-    return Words(starts, ends, mix(hashes), np.searchsorted(starts, offsets))
+    return Words(starts, ends, range_hashes(_VALUES[low], starts, ends), np.searchsorted(starts, offsets))
 
 
 def word_hashes(words: list[str]) -> np.ndarray:
