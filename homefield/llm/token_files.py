@@ -13,17 +13,17 @@ an empty result.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from homefield.llm.text import steps
+from homefield.llm.text import byte_values, range_hashes, ranges, steps
 from homefield.session import materialize
 
 ORC_OPTIONS = {
@@ -33,17 +33,29 @@ ORC_OPTIONS = {
     "orc.row.index.stride": "1000",
     "orc.stripe.size": str(32 * 2**20),
 }
-#: Distinct pieces whose ids a worker remembers.
-REMEMBERED = 300_000
-_SAFE_CUT = re.compile(r" (?=\S)")
+#: A worker remembers the ids of this many pieces at most, a power of two, ...
+REMEMBERED = 2**20
+#: ... each of this many ids at most.
+SHORT = 6
+#: Pieces that the tokenizer gets at once.
+PIECES_PER_CALL = 10_000
+
+_BYTES = np.arange(256)
+_LETTER = (_BYTES >= 65) & (_BYTES <= 90) | (_BYTES >= 97) & (_BYTES <= 122)
+#: ASCII bytes that don't continue a run of letters.
+_ENDS_LETTERS = (_BYTES < 128) & ~_LETTER
+#: First bytes of characters that are no white space: neither ASCII controls nor lead bytes that white space shares.
+_SOLID = (_BYTES > 32) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class PieceEncoder:
     """Encodes texts by pieces and remembers the ids of frequent pieces.
 
-    The vocabulary is a byte-level BPE whose words take one leading space
-    along. A space before other text therefore always starts a new word, so
-    the ids of a text are those of its pieces, cut before such spaces.
+    The vocabulary is a byte-level BPE that never merges across the borders
+    of its words. Two places always are such borders: before a space that other text
+    follows, and between an ASCII letter and an ASCII character that is none.
+    The ids of a text are therefore those of the pieces between these places.
+    A text that holds a special token is one piece.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -51,29 +63,89 @@ class PieceEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.known) + len(pieces) > REMEMBERED:
-            self.known.clear()
-        new = [p for p in pieces if p not in self.known]
-        for piece, found in zip(new, self.tokenizer.encode_batch([" " + p for p in new], add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<i4").tobytes()
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        cut = []
-        for text in texts:
-            first, *rest = (text or "").split(" ")
-            if "" in rest or any(p[0].isspace() for p in rest):
-                first, *rest = _SAFE_CUT.split(text)
-            cut.append((first, rest))
-        pieces = set().union(*(rest for _, rest in cut))
-        if pieces - self.known.keys():
-            self._learn(pieces)
-        get = self.known.__getitem__
-        heads = self.tokenizer.encode_batch([first for first, _ in cut], add_special_tokens=False)
-        return [np.array(head.ids, "<i4").tobytes() + b"".join(map(get, rest)) for head, (_, rest) in zip(heads, cut)]
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.special = [t.content.encode() for t in added.values()]
+        self.mark = next(((t.content, i) for i, t in added.items() if t.special and not (t.lstrip or t.rstrip)), (None, None))
+        self.hashes = np.zeros(REMEMBERED, np.uint64)
+        self.lengths = np.zeros(REMEMBERED, np.int32)
+        self.ids = np.zeros((REMEMBERED, SHORT), np.int32)
+
+    def _pieces(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the pieces of the texts start."""
+        cut = np.zeros(len(data), bool)
+        cut[1:] = _LETTER[data[:-1]] & _ENDS_LETTERS[data[1:]]
+        cut[:-1] |= (data[:-1] == 32) & _SOLID[data[1:]]
+        raw = data.tobytes()
+        for token in self.special:
+            at = raw.find(token)
+            while at >= 0:
+                text = int(np.searchsorted(offsets, at, "right")) - 1
+                cut[offsets[text]:offsets[text + 1]] = False
+                at = raw.find(token, int(offsets[text + 1]))
+        cut[offsets[:-1][np.diff(offsets) > 0]] = True
+        return np.flatnonzero(cut)
+
+    def _encode_pieces(self, pieces: list[str]) -> list[np.ndarray]:
+        """The ids of each piece. A special token between pieces keeps them apart, so one call encodes them all."""
+        mark, number = self.mark
+        if mark is None or any(mark in p for p in pieces):
+            return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        ids = np.array(self.tokenizer.encode_batch_fast([mark.join(pieces)], add_special_tokens=False)[0].ids, np.int32)
+        ends = np.append(np.flatnonzero(ids == number), len(ids))
+        starts = np.append(0, ends[:-1] + 1)
+        return [ids[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+
+    def _look_up(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of distinct pieces: where each piece's ids start, how many they are, and all ids."""
+        slots = (hashes & np.uint64(REMEMBERED - 1)).astype(np.int64)
+        known = (self.hashes[slots] == hashes) & (self.lengths[slots] > 0)
+        lengths = np.where(known, self.lengths[slots], 0).astype(np.int64)
+        ids = self.ids[slots]
+        long: dict[int, np.ndarray] = {}
+        new = np.flatnonzero(~known)
+        for at in range(0, len(new), PIECES_PER_CALL):
+            rows = new[at:at + PIECES_PER_CALL]
+            found = self._encode_pieces([data[a:b].tobytes().decode() for a, b in zip(starts[rows], ends[rows])])
+            until = np.cumsum([len(own) for own in found])
+            for row, own in zip(rows.tolist(), found):
+                if len(own) > SHORT:
+                    long[row] = own
+            counts = np.diff(until, prepend=0)
+            short = counts <= SHORT
+            lengths[rows[short]] = counts[short]
+            places = np.arange(SHORT) < np.where(short, counts, 0)[:, None]
+            block = np.zeros((len(rows), SHORT), np.int32)
+            block[places] = np.concatenate(found)[np.repeat(short, counts)]
+            ids[rows] = block
+        fresh = new[lengths[new] > 0]
+        self.hashes[slots[fresh]], self.lengths[slots[fresh]], self.ids[slots[fresh]] = hashes[fresh], lengths[fresh], ids[fresh]
+        flat = [ids[np.arange(SHORT) < lengths[:, None]]]
+        first = np.cumsum(lengths) - lengths
+        end = len(flat[0])
+        for row, own in long.items():
+            first[row], lengths[row] = end, len(own)
+            flat.append(own)
+            end += len(own)
+        return first, lengths, np.concatenate(flat)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each text's ids start (and the last end), and the ids of all texts, each with the end id."""
+        n = len(offsets) - 1
+        starts = self._pieces(data, offsets) if len(data) else np.zeros(0, np.int64)
+        if not len(starts):
+            return np.arange(n + 1), np.full(n, end_id, np.int32)
+        ends = np.append(starts[1:], len(data))
+        which, hashes = pd.factorize(range_hashes(byte_values(data), starts, ends))
+        example = np.empty(len(hashes), np.int64)
+        example[which[::-1]] = np.arange(len(which))[::-1]
+        first, lengths, ids = self._look_up(data, hashes, starts[example], ends[example])
+        per_piece = lengths[which]
+        until = np.concatenate([[0], np.cumsum(per_piece)])[np.searchsorted(starts, offsets)] + np.arange(n + 1)
+        out = np.full(until[-1], end_id, np.int32)
+        inner = np.ones(len(out), bool)
+        inner[until[1:] - 1] = False
+        out[inner] = ids[ranges(first[which], per_piece)]
+        return until, out
 
 
 _ENCODERS: dict[int, PieceEncoder] = {}
@@ -91,14 +163,11 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json)
-        end = np.array([end_id], "<i4").tobytes()
         for batch in batches:
-            for part, _, _ in steps(batch, "text"):
-                ids = [x + end for x in encoder.encode(part.column("text").to_pylist())]
-                ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
-                values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), values)],
-                                                 ["doc_id", "token_ids"])
+            for part, data, offsets in steps(batch, "text"):
+                first, ids = encoder.encode(data, offsets, end_id)
+                lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "token_ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, token_ids array<int>")
 
