@@ -26,6 +26,9 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+#: Spark's setting that deletes a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "homefield", extra: dict | None = None) -> SparkSession:
@@ -89,10 +92,20 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     replaying the lineage. Every reader sees the same rows, whatever the
     session's settings: without a checkpoint folder the table goes to the
     next storage location that the session declares (see ``state_path``).
+    The shuffle files of the write are deleted as soon as it is done.
     """
-    path = state_path(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = state_path(spark, name)
+    earlier = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        if earlier is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, earlier)
+    return spark.read.parquet(path)
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
