@@ -29,7 +29,7 @@ from homefield.llm.text import byte_prefix_hashes, mix, ranges, steps
 from homefield.session import materialize
 
 WINDOW = 100
-GRAM = 24
+GRAM = 48
 #: Bits that number a byte within a text; the rest of a key orders strings by hash.
 _PLACE_BITS = 30
 
@@ -166,9 +166,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         F.collect_list(F.struct("start", "size")).alias("stretches"))
     texts = docs.join(open_stretches, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("tie") == F.col("of_tie"))).select(
         "doc_id", "tie", "text", "stretches")
-    windows = _repeated(texts.mapInArrow(_windows, schema), schema).where("settled")
-    spans = found.where("settled").select("doc_id", "tie", "start", "size").unionByName(
-        windows.select("doc_id", "tie", "start", "size"))
+    windows = materialize(_repeated(texts.mapInArrow(_windows, schema), schema).where("settled").select(
+        "doc_id", "tie", "start", "size"), "shared-windows")
+    spans = found.where("settled").select("doc_id", "tie", "start", "size").unionByName(windows)
     return spans.groupBy("doc_id", "tie").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
 
 
