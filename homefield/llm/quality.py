@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from homefield.llm.samples import labelled_sample
-from homefield.llm.text import find_words, steps
+from homefield.llm.text import find_words, steps, text_steps
 
 #: Labelled documents of each class that a model is trained on.
 DOCUMENTS_PER_CLASS = 3_000
@@ -64,14 +64,14 @@ def fit(data: np.ndarray, offsets: np.ndarray, good: np.ndarray, seed: int = 1)
     if len(np.unique(good)) < 2:
         return np.zeros(BUCKETS)
     n = len(good)
-    kinds = list(buckets_of(data, offsets))
     rows = []
-    for i in range(n):
-        parts = []
-        for bucket, first in kinds:  # each kind has the same share in the mean
-            own, count = np.unique(bucket[first[i]:first[i + 1]], return_counts=True)
-            parts.append((own, count / max(1, count.sum())))
-        rows.append((np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]) / len(kinds)))
+    for start, end, part, starts in text_steps(data, offsets, 1_000_000):
+        kinds = list(buckets_of(part, starts))
+        for i in range(end - start):
+            found = [np.unique(bucket[first[i]:first[i + 1]], return_counts=True) for bucket, first in kinds]
+            # each kind has the same share in the mean
+            share = [(count / (max(1, count.sum()) * len(kinds))).astype(np.float32) for _, count in found]
+            rows.append((np.concatenate([own for own, _ in found]), np.concatenate(share)))
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     layer = rng.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32)

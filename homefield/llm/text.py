@@ -123,16 +123,21 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data, offsets - offsets[0]
 
 
-def steps(batch: pa.RecordBatch, column: str, size: int = STEP_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut a batch into runs of rows whose texts hold about ``size`` bytes; each with its bytes and offsets."""
-    data, offsets = text_bytes(batch.column(column))
-    row = 0
-    while row < batch.num_rows:
+def text_steps(data: np.ndarray, offsets: np.ndarray, size: int = STEP_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut texts into runs of about ``size`` bytes: first text, last text's successor, bytes and offsets."""
+    row, n = 0, len(offsets) - 1
+    while row < n:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
-        yield batch.slice(row, end - row), data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
+        yield row, end, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
 
 
+def steps(batch: pa.RecordBatch, column: str, size: int = STEP_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cut a batch into runs of rows whose texts hold about ``size`` bytes; each with its bytes and offsets."""
+    for row, end, data, offsets in text_steps(*text_bytes(batch.column(column)), size):
+        yield batch.slice(row, end - row), data, offsets
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     """Locate and hash the words of texts given as bytes; words never cross texts."""
     if not len(data):

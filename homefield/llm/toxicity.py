@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from homefield.llm.samples import labelled_sample
-from homefield.llm.text import find_words, range_hashes, ranges, steps, word_values
+from homefield.llm.text import find_words, range_hashes, steps, text_steps, word_values
 
 #: Labelled documents of each grade that a model is fitted on.
 DOCUMENTS_PER_GRADE = 5_000
@@ -57,14 +57,22 @@ def fit(data: np.ndarray, offsets: np.ndarray, grades: np.ndarray) -> SeverityMo
     highest = int(grades.max(initial=0))
     if not highest:
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(1, 50.0))
-    hashes, text = text_features(data, offsets)
-    features, column = np.unique(hashes, return_inverse=True)
-    pairs = np.unique(text * len(features) + column)
-    text, column = np.divmod(pairs, len(features))
-    often = np.bincount(column, minlength=len(features)) >= LEAST_DOCUMENTS
-    keep = often[column]
-    text, column = text[keep], (np.cumsum(often) - 1)[column[keep]]
-    features, n = features[often], len(grades)
+    text, hashes = [], []
+    for row, _, part, starts in text_steps(data, offsets, 1_000_000):
+        own, at = text_features(part, starts)
+        order = np.lexsort((own, at))
+        own, at = own[order], at[order]
+        new = np.r_[True, (own[1:] != own[:-1]) | (at[1:] != at[:-1])][:len(own)]
+        text.append((at[new] + row).astype(np.int32))
+        hashes.append(own[new])
+    text, hashes = np.concatenate(text), np.concatenate(hashes)
+    features, documents = np.unique(hashes, return_counts=True)
+    features = features[documents >= LEAST_DOCUMENTS]
+    if not len(features):
+        features = np.zeros(1, np.uint64)
+    column = np.minimum(np.searchsorted(features, hashes), len(features) - 1).astype(np.int32)
+    known = features[column] == hashes
+    text, column, n = text[known], column[known], len(grades)
     target = grades[:, None] > np.arange(highest)
     # each grade counts the same, however rare it is
     weight = (1 / np.bincount(grades, minlength=highest + 1)[grades]) / len(np.unique(grades))
