@@ -149,9 +149,7 @@ def _member(data: memoryview, at: int) -> tuple[bytes, int]:
 def _next_start(data: bytes, at: int) -> int:
     """The next place from ``at`` on that looks like a gzip member or a version line."""
     member = data.find(_GZIP, at)
-    line = data.find(b"WARC/1.", at)
-    while line > 0 and data[line - 1] != 10:
-        line = data.find(b"WARC/1.", line + 1)
+    line = data.find(b"WARC/1.", at)  # after a cut-off record it need not start a line
     return min((x for x in (member, line) if x >= 0), default=len(data))
 
 
