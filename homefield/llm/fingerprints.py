@@ -38,8 +38,9 @@ def _digits(least: Column, bins: Column) -> Column:
 
     def of_bin(j: Column) -> Column:
         own = F.array_position(bins, j).cast("int")
-        copied = F.array_min(F.transform(least, lambda h: F.struct(F.xxhash64(j, F.shiftright(h, _SHIFT)), h.alias("h"))))["h"]
-        return digit(F.when(own > 0, F.get(least, own - 1)).otherwise(copied))
+        # a hash of both bins with the stored digit as its lowest bits: the smallest one brings its digit along
+        ranked = lambda h: F.xxhash64(j, F.shiftright(h, _SHIFT)).bitwiseAND(-len(_DIGITS)).bitwiseOR(h.bitwiseAND(len(_DIGITS) - 1))
+        return digit(F.when(own > 0, F.get(least, own - 1)).otherwise(F.array_min(F.transform(least, ranked))))
 
     numbers = F.sequence(F.lit(-BINS // 2).cast("long"), F.lit(BINS // 2 - 1).cast("long"))
     return F.when(F.size(least) > 0, F.array_join(F.transform(numbers, of_bin), "")).otherwise("")
