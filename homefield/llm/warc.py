@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -27,6 +28,7 @@ REVISIT_BYTES = 1000
 #: An archive is closed when it holds this many bytes.
 ARCHIVE_BYTES = 8_000_000
 _ID = "urn:page:"
+_VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
 _GZIP = b"\x1f\x8b\x08"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _EMPTY_MEMBER = zlib.compressobj(1, zlib.DEFLATED, 31).flush()
@@ -101,6 +103,8 @@ def _parse(data: bytes, at: int) -> tuple[dict, int]:
     head_end = data.find(b"\r\n\r\n", at)
     if not data.startswith(b"WARC/", at) or head_end < 0:
         raise _Damaged("no version line")
+    if _VERSION_LINE.search(data, at + 1, head_end):  # the next record's: this one's header is cut off
+        raise _Damaged("header without end")
     fields = {}
     for line in data[at:head_end].split(b"\r\n")[1:]:
         name, _, value = line.partition(b":")
