@@ -9,29 +9,27 @@ executor never forces a replay of the whole ingestion lineage.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from homefield.session import materialize
+from homefield.session import file_system, materialize
 from homefield.sources.match_files import load_match_table
 from homefield.sources.tables import read_table, table_path
 
 _MATCHES: dict[tuple, DataFrame] = {}
 
 
-def _stamp(root: str) -> tuple:
-    path = table_path(root, "match_results")
-    try:
-        st = os.stat(path)
-        return (st.st_mtime_ns, st.st_size)
-    except OSError:
+def _stamp(spark: SparkSession, root: str) -> tuple:
+    """When the match lines last changed, and their size; a folder counts with its files."""
+    fs, path = file_system(spark, table_path(root, "match_results"))
+    if not fs.exists(path):
         return ()
+    files = [fs.getFileStatus(path), *fs.listStatus(path)]
+    return max(f.getModificationTime() for f in files), sum(f.getLen() for f in files)
 
 
 def matches(spark: SparkSession, root: str) -> DataFrame:
     """The match table of the feed folder ``root`` (built once per session)."""
-    key = (id(spark.sparkContext), spark.sparkContext.applicationId, root, _stamp(root))
+    key = (id(spark.sparkContext), spark.sparkContext.applicationId, root, _stamp(spark, root))
     if key not in _MATCHES:
         _MATCHES[key] = materialize(load_match_table(spark, root), "matches")
     return _MATCHES[key]
@@ -46,7 +44,7 @@ def derived(spark: SparkSession, root: str, name: str, build) -> DataFrame:
     ``build()`` returns the DataFrame; it is written below the shared
     checkpoint folder (when configured) and the written table is reused.
     """
-    key = (id(spark.sparkContext), spark.sparkContext.applicationId, root, _stamp(root), name)
+    key = (id(spark.sparkContext), spark.sparkContext.applicationId, root, _stamp(spark, root), name)
     if key not in _DERIVED:
         _DERIVED[key] = materialize(build(), name)
     return _DERIVED[key]

@@ -49,7 +49,8 @@ def test_compare_feature_sets_matches_numpy(spark):
             p = 1 / (1 + np.exp(-xt @ b))
             y = te["y"].to_numpy(float)
             q = np.clip(p, 1e-12, 1 - 1e-12)
-            aucs.append(_auc(y, p))
+            # matches with equal factors tie, although their differences round apart in the last digit
+            aucs.append(_auc(y, np.round(p, 12)))
             losses.append(-np.mean(y * np.log(q) + (1 - y) * np.log(1 - q)))
             briers.append(np.mean((y - p) ** 2))
         row = got.loc[label]
