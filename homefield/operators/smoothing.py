@@ -117,7 +117,7 @@ def cohort_vs_league(matches: DataFrame, cohort: DataFrame) -> DataFrame:
     """
     away = with_points(matches).select("league", F.col("home_team").alias("opponent"),
                                        F.col("away_team").alias("team"), F.col("away_pts").cast("double").alias("pts"))
-    tagged = away.join(F.broadcast(cohort.select("team").withColumn("__in", F.lit(True))), "team", "left").withColumn(
+    tagged = away.join(cohort.select("team").withColumn("__in", F.lit(True)), "team", "left").withColumn(
         "grp", F.when(F.col("__in"), "cohort").otherwise("rest"))
     per_opp = tagged.groupBy("league", "grp", "opponent").agg(F.avg("pts").alias("__m")).groupBy("league", "grp").agg(
         F.avg("__m").alias("opponent_mean"), F.count(F.lit(1)).alias("opponents"))
