@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homefield.sources.match_files import (LINE_FIELDS, file_code, file_season_start, parse_day_first,
-                                           season_bounds, validate_lines)
+from homefield.sources.match_files import LINE_FIELDS, file_code, file_season_start, season_bounds
 
 
 def null_profile(lines: DataFrame) -> DataFrame:

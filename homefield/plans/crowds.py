@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from homefield.operators import crowds
 from homefield.plans.context import derived, feed, matches
+from homefield.session import materialize, state_path
 from homefield.sources import feeds
+from homefield.sources.exports import export_csv
 from homefield.sources.match_files import MATCH_KEY
 
 FEEDS = ["match_results", "team_ratings", "match_xg", "market_values", "stadiums", "attendance", "fixtures"]
@@ -39,8 +41,11 @@ def load_attendance(spark: SparkSession, root: str) -> DataFrame:
     return derived(spark, root, "load_attendance", lambda: feeds.load_attendance(feed(spark, root, "attendance"), _aliases(spark, root)))
 
 
-def attach_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return crowds.attach_ratings(matches(spark, root), load_team_ratings(spark, root))
+def attach_ratings(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Ratings of both teams per match; the share of matches with both is exported per league."""
+    rated = materialize(crowds.attach_ratings(matches(spark, root), load_team_ratings(spark, root)), "rated_matches")
+    export_csv(crowds.rating_coverage(rated), f"{folder or state_path(spark, 'coverage')}/rating_coverage")
+    return rated
 
 
 def travel_distance(spark: SparkSession, root: str) -> DataFrame:
@@ -61,8 +66,12 @@ def crowd_matches(spark: SparkSession, root: str) -> DataFrame:
         matches(spark, root), load_attendance(spark, root), load_stadiums(spark, root)))
 
 
-def stadium_occupancy(spark: SparkSession, root: str) -> DataFrame:
-    return crowd_matches(spark, root).select(*crowds.OCCUPANCY_COLUMNS)
+def stadium_occupancy(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Crowd and occupancy per match; the share of matches with attendance is exported per league."""
+    crowd = crowd_matches(spark, root)
+    export_csv(crowds.attendance_coverage(matches(spark, root), crowd),
+               f"{folder or state_path(spark, 'coverage')}/attendance_coverage")
+    return crowd.select(*crowds.OCCUPANCY_COLUMNS)
 
 
 def venue_crowd_percentile(spark: SparkSession, root: str) -> DataFrame:

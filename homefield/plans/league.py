@@ -1,21 +1,25 @@
 """Registered analyses of the match table: ingestion, tables and home advantage.
 
 Each function takes a session and a feed folder and returns a DataFrame.
+Those that also write tables take the new folder to write them to; without
+one, the tables go to a fresh folder below the session's shared storage (see
+``session.state_path``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homefield.operators import advantage, points, standings
+from homefield.operators import advantage, ingestion, points, standings
 from homefield.plans.context import matches
+from homefield.session import materialize, state_path
 from homefield.sources import match_files
-from homefield.sources.tables import read_table
+from homefield.sources.exports import export_csv
 
 
-def ingest_match_files(spark: SparkSession, root: str) -> DataFrame:
-    """Validated, typed, deduplicated match table, built from the raw lines."""
-    return match_files.match_columns(match_files.load_match_table(spark, root))
+def ingest_match_files(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Validated, typed, deduplicated match table, with its quarantine and audit (see ``ingestion.ingest``)."""
+    return ingestion.ingest(match_files.read_match_lines(spark, root), folder or state_path(spark, "match-ingest"))
 
 
 def match_points(spark: SparkSession, root: str) -> DataFrame:
@@ -26,9 +30,15 @@ def team_matches(spark: SparkSession, root: str) -> DataFrame:
     return points.team_matches(matches(spark, root)).select(*points.TEAM_MATCH_COLUMNS)
 
 
-def home_advantage_by_league(spark: SparkSession, root: str) -> DataFrame:
-    """Flagship: home advantage per league plus an all-leagues row."""
-    return advantage.home_advantage(matches(spark, root), ["league"], total=True)
+def home_advantage_by_league(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Home advantage per league plus an all-leagues row, exported as CSV with a league-and-season variant."""
+    m = matches(spark, root)
+    result = materialize(advantage.home_advantage(m, ["league"], total=True), "home_advantage")
+    out = folder or state_path(spark, "home-advantage-study")
+    export_csv(result, f"{out}/home_advantage_by_league")
+    export_csv(advantage.home_advantage(m, ["league", "season_start"], total=False),
+               f"{out}/home_advantage_by_league_season")
+    return result
 
 
 def season_trends(spark: SparkSession, root: str) -> DataFrame:
@@ -39,12 +49,18 @@ def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
     return advantage.dataset_summary(matches(spark, root))
 
 
-def season_standings(spark: SparkSession, root: str) -> DataFrame:
-    return standings.season_standings(matches(spark, root))
+def season_standings(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """League tables of all seasons, also exported as one stacked CSV table."""
+    result = materialize(standings.season_standings(matches(spark, root)), "season_standings")
+    export_csv(result, f"{folder or state_path(spark, 'league-tables')}/season_standings")
+    return result
 
 
-def all_time_standings(spark: SparkSession, root: str) -> DataFrame:
-    return standings.all_time_standings(matches(spark, root))
+def all_time_standings(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """All-time league tables, also exported as CSV."""
+    result = materialize(standings.all_time_standings(matches(spark, root)), "all_time_standings")
+    export_csv(result, f"{folder or state_path(spark, 'league-tables')}/all_time_standings")
+    return result
 
 
 def home_away_points(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,8 @@ from homefield.operators import odds as odds_ops
 from homefield.operators.points import with_points
 from homefield.plans import crowds as crowd_plans
 from homefield.plans.context import derived, feed, matches
-from homefield.session import materialize
+from homefield.session import materialize, state_path
+from homefield.sources.exports import export_csv
 from homefield.sources.match_files import MATCH_KEY
 
 
@@ -28,7 +29,7 @@ def match_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fixture_features(spark: SparkSession, root: str) -> DataFrame:
-    fixtures = features.resolve_fixtures(feed(spark, root, "fixtures"), feed(spark, root, "name_aliases"))
+    fixtures = features.resolve_fixtures(feed(spark, root, "fixtures"), None)
     return features.fixture_features(matches(spark, root), fixtures, _ratings(spark, root))
 
 
@@ -123,15 +124,29 @@ def outcome_classifier(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(outcome.coefficient_table(model), "class INT, term STRING, coef DOUBLE")
 
 
-def predict_fixtures(spark: SparkSession, root: str) -> DataFrame:
-    """Calibrated home/draw/away probabilities and the most likely result of every fixture."""
+def predict_fixtures(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Calibrated home/draw/away probabilities and the most likely result of every fixture.
+
+    Writes the scored fixtures (Parquet) and the model's walk-forward metrics
+    (CSV) to the new folder ``folder``, by default one below the session's
+    shared storage, and returns the scored fixtures as written.
+    """
+    out = folder or state_path(spark, "fixture-scores")
     model = outcome.fit_outcome_model(match_features(spark, root))
     scored = model.predict(fixture_features(spark, root))
-    return scored.select("fixture_id", "home_team", "away_team", "kickoff_date", "p_home", "p_draw", "p_away",
-                         outcome.predicted_class(F.col("p_home"), F.col("p_draw"), F.col("p_away")).alias("predicted"))
+    scored.select("fixture_id", "home_team", "away_team", "kickoff_date", "p_home", "p_draw", "p_away",
+                  outcome.predicted_class(F.col("p_home"), F.col("p_draw"), F.col("p_away")).alias("predicted")
+                  ).write.mode("errorifexists").parquet(f"{out}/fixtures")
+    export_csv(walk_forward_metrics(spark, root), f"{out}/walk_forward_metrics")
+    return spark.read.parquet(f"{out}/fixtures")
+
+
+def walk_forward_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Metrics of the calibrated model over five forward-chaining folds, fitted once per session."""
+    return derived(spark, root, "walk_forward_metrics", lambda: score_folds(spark, root))
 
 
-def walk_forward_metrics(spark: SparkSession, root: str, splits: int = 5) -> DataFrame:
+def score_folds(spark: SparkSession, root: str, splits: int = 5) -> DataFrame:
     """Accuracy, log loss and Brier score of the calibrated model on each forward-chaining fold.
 
     Fold k trains on every match before its test block. Each fold also

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from homefield.operators import ingestion, quality
 from homefield.operators import phases as ph
-from homefield.operators import quality
 from homefield.plans.context import feed, matches
+from homefield.session import materialize, state_path
 from homefield.sources import feeds, match_files
+from homefield.sources.exports import export_csv
 from homefield.sources.match_files import MATCH_KEY
-from homefield.session import sized_broadcast
 
 
 def load_phases(spark: SparkSession, root: str) -> DataFrame:
@@ -20,8 +21,13 @@ def tag_phases(spark: SparkSession, root: str) -> DataFrame:
     return ph.tag_phases(matches(spark, root), load_phases(spark, root)).select(*MATCH_KEY, "phase")
 
 
-def phase_advantage(spark: SparkSession, root: str) -> DataFrame:
-    return ph.phase_advantage(matches(spark, root), load_phases(spark, root))
+def phase_advantage(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Home advantage per phase and per league and phase, also exported as two CSV tables."""
+    result = materialize(ph.phase_advantage(matches(spark, root), load_phases(spark, root)), "phase_advantage")
+    out = folder or state_path(spark, "phase-study")
+    export_csv(result.filter("league IS NULL").drop("league"), f"{out}/phase_advantage")
+    export_csv(result.filter("league IS NOT NULL"), f"{out}/league_phase_advantage")
+    return result
 
 
 def phase_anova(spark: SparkSession, root: str) -> DataFrame:
@@ -54,8 +60,5 @@ def scan_season_files(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per delivered file: loaded, blank, invalid, kept, superseded and misdated lines."""
-    lines = match_files.read_match_lines(spark, root)
-    teams = sized_broadcast(match_files.team_dimension(lines, feed(spark, root, "name_aliases")))
-    validated = match_files.validate_lines(lines, teams)
-    table = match_files.latest_per_match(validated.filter("reason IS NULL").drop("reason"))
-    return quality.ingest_audit(validated, table)
+    checked = ingestion.check_lines(match_files.read_match_lines(spark, root))
+    return quality.ingest_audit(checked, ingestion.latest_matches(checked))

@@ -29,6 +29,9 @@ MATCH_KEY = ["league", "season_start", "match_date", "home_team", "away_team"]
 MATCH_COLUMNS = MATCH_KEY + ["kickoff", "home_goals", "away_goals", "result", "source_file", "loaded_at"]
 #: Raw line columns carried along as the ``line`` struct of each match.
 LINE_FIELDS = [f.name for f in MATCH_LINE_SCHEMA.fields]
+#: The raw columns that decide whether a line is valid and which version of a match it is.
+CORE_FIELDS = ["source_file", "line_no", "loaded_at", "div", "date_text", "time_text",
+               "home_team", "away_team", "fthg", "ftag", "ftr"]
 
 
 # --------------------------------------------------------------------- paths
@@ -96,7 +99,7 @@ def team_dimension(lines: DataFrame, aliases: DataFrame | None) -> DataFrame:
     return name_dimension(raw, aliases)
 
 
-def validate_lines(lines: DataFrame, teams: DataFrame) -> DataFrame:
+def validate_lines(lines: DataFrame, teams: DataFrame, fields: list[str] = LINE_FIELDS) -> DataFrame:
     """Type and check every line.
 
     Adds the typed match fields (``league``, ``season_start``,
@@ -104,9 +107,11 @@ def validate_lines(lines: DataFrame, teams: DataFrame) -> DataFrame:
     ``home_goals``, ``away_goals``, ``result``), the raw line as the struct
     ``line``, and ``reason``: null for a valid line, else ``blank`` or the
     first failed rule. ``teams`` is a resolved name dimension (see
-    ``team_dimension``); hint it for broadcast before calling.
+    ``team_dimension``); hint it for broadcast before calling. ``fields``
+    are the raw columns kept in ``line``: at least ``CORE_FIELDS``, and only
+    these are read from the lines.
     """
-    raw = lines.select(F.struct(*[F.col(c) for c in LINE_FIELDS]).alias("line"),
+    raw = lines.select(F.struct(*[F.col(c) for c in fields]).alias("line"),
                        F.col("home_team").alias("__home_raw"), F.col("away_team").alias("__away_raw"))
     typed = resolve_columns(raw, {"__home_raw": "home_team", "__away_raw": "away_team"}, teams)
     line = F.col("line")
@@ -163,17 +168,9 @@ def build_match_table(lines: DataFrame, aliases: DataFrame | None, max_broadcast
     return latest_per_match(valid)
 
 
-def quarantine(lines: DataFrame, aliases: DataFrame | None, max_broadcast_names: int = 1_000_000) -> DataFrame:
-    """Lines that cannot enter the match table, with the reason per line."""
-    teams = sized_broadcast(team_dimension(lines, aliases), max_broadcast_names)
-    bad = validate_lines(lines, teams).filter(F.col("reason").isNotNull())
-    return bad.select(F.col("line.source_file").alias("source_file"), F.col("line.line_no").alias("line_no"),
-                      F.col("line.loaded_at").alias("loaded_at"), "reason", "line")
-
-
 def load_match_table(spark: SparkSession, root: str) -> DataFrame:
-    """Build the match table from the ``match_results`` and ``name_aliases`` feeds under ``root``."""
-    return build_match_table(read_match_lines(spark, root), read_table(spark, root, "name_aliases"))
+    """Build the match table from the ``match_results`` feed under ``root``, team names normalised."""
+    return build_match_table(read_match_lines(spark, root), None)
 
 
 def match_columns(matches: DataFrame) -> DataFrame:
@@ -181,17 +178,11 @@ def match_columns(matches: DataFrame) -> DataFrame:
     return matches.select(*MATCH_COLUMNS)
 
 
-def write_match_table(matches: DataFrame, path: str, spread: int = 8) -> None:
-    """Write the match table partitioned by league and season.
+def write_match_table(matches: DataFrame, path: str) -> None:
+    """Write the match table to the new folder ``path``, partitioned by league and season.
 
-    Dynamic partition overwrite replaces exactly the partitions present in
-    ``matches``, so a rerun after a failure rewrites the same partitions
-    with the same rows and leaves other partitions alone. Rows of one
-    (league, season) are spread over ``spread`` write tasks by a hash of the
-    home team, so a very large division never funnels into a single task.
+    The rows are rebalanced by partition: small league seasons share a task
+    and get one file each, a very large one is split over several tasks.
     """
-    spark = matches.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    salt = F.pmod(F.xxhash64("home_team", "match_date"), F.lit(spread))
-    (matches.repartition("league", "season_start", salt)
-     .write.mode("overwrite").partitionBy("league", "season_start").parquet(path))
+    (matches.hint("rebalance", "league", "season_start")
+     .write.mode("errorifexists").partitionBy("league", "season_start").parquet(path))
