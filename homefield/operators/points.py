@@ -6,12 +6,34 @@ goals, so a corrected result always moves the points with it.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homefield.sources.match_files import MATCH_KEY
 
 
+def scope_matches(matches: DataFrame, leagues: list[str] | None = None, excluded_seasons: list[int] | None = None,
+                  first_date: datetime.date | None = None, last_date: datetime.date | None = None,
+                  team: str | None = None) -> DataFrame:
+    """Matches of some leagues, seasons, dates (both ends included) or of one team, home or away.
+
+    Conditions left out don't restrict; an empty list of leagues keeps none.
+    """
+    if leagues is not None:
+        matches = matches.filter(F.col("league").isin(leagues))
+    if excluded_seasons:
+        matches = matches.filter(~F.col("season_start").isin(excluded_seasons))
+    if first_date is not None:
+        matches = matches.filter(F.col("match_date") >= F.lit(first_date))
+    if last_date is not None:
+        matches = matches.filter(F.col("match_date") <= F.lit(last_date))
+    if team is not None:
+        matches = matches.filter((F.col("home_team") == team) | (F.col("away_team") == team))
+    return matches
+
+
 def home_points(result: Column) -> Column:
     return F.when(result == "H", 3).when(result == "D", 1).when(result == "A", 0)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from homefield.functions.stats import mean_ci
 from homefield.operators import form, odds, standings
-from homefield.operators.binning import fixed_bin, with_quantile_bins
+from homefield.operators.binning import fixed_bin, with_quantile_bins, with_quantile_bins_of_few
 from homefield.operators.elo import elo_ratings
 from homefield.operators.points import with_points
 from homefield.sources.match_files import MATCH_KEY
@@ -105,7 +105,7 @@ def favourite_by_rank_group(matches: DataFrame) -> DataFrame:
     d = with_points(matches).select(*MATCH_KEY, "delta")
     t = d.join(dec, MATCH_KEY).join(fav, MATCH_KEY).filter(F.col("fav").isNotNull())
     t = with_quantile_bins(t, "decile", 5, prefix="group")
-    t = with_quantile_bins(t, "fav", 10, keys=["group"], prefix="fav_bin")
+    t = with_quantile_bins_of_few(t, "fav", 10, "group", prefix="fav_bin")
     t = t.filter(F.col("group").isNotNull() & F.col("fav_bin").isNotNull())
     out = t.groupBy("group", "fav_bin").agg(F.count(F.lit(1)).alias("n"), F.avg("fav").alias("mean_fav"),
                                             F.avg("delta").alias("mean_delta"), F.stddev_samp("delta").alias("__s"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homefield.functions.stats import normal_two_sided_p
@@ -79,6 +79,31 @@ def lowess_curves(points: DataFrame) -> DataFrame:
     return agg.groupBy("curve", "grp").applyInPandas(_smooth_group, CURVE_SCHEMA)
 
 
+def moving_average(points: DataFrame, keys: list[str], x: str, y: str, frac: float = 0.25) -> DataFrame:
+    """Add ``smooth``: the centred moving average of ``y`` over the points of each group ordered by ``x``.
+
+    The window has ``k = max(3, floor(n * frac))`` points, ``k div 2`` of them
+    before the point, and is cut off at the ends of the curve. Points with a
+    null ``x`` or ``y`` are left out. The width differs by group, which a
+    window frame can't express, so it comes from running sums at both ends.
+    A group is one curve with at most one point per ``x``.
+    """
+    curve = Window.partitionBy(*keys)
+    ordered = curve.orderBy(x)
+    p = points.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).withColumns({
+        "__at": F.row_number().over(ordered), "__n": F.count(F.lit(1)).over(curve),
+        "__sum": F.sum(y).over(ordered.rowsBetween(Window.unboundedPreceding, 0))})
+    k = F.greatest(F.lit(3), F.floor(F.col("__n") * frac)).cast("int")
+    p = p.withColumns({"__lo": F.greatest(F.col("__at") - F.floor(k / 2) - 1, F.lit(0)),
+                       "__hi": F.least(F.col("__at") + F.floor((k - 1) / 2), F.col("__n"))})
+    sums = p.select(*keys, F.col("__at").alias("__end"), F.col("__sum").alias("__s"))
+    lower = sums.withColumnsRenamed({"__end": "__lo", "__s": "__below"})
+    upper = sums.withColumnsRenamed({"__end": "__hi", "__s": "__upto"})
+    out = p.join(upper, [*keys, "__hi"]).join(lower, [*keys, "__lo"], "left")
+    mean = (F.col("__upto") - F.coalesce("__below", F.lit(0.0))) / (F.col("__hi") - F.col("__lo"))
+    return out.select(*points.columns, mean.alias("smooth"))
+
+
 def curve_points(matches: DataFrame, matchdays: DataFrame, occupancy: DataFrame,
                  bin_width: float = 0.01) -> DataFrame:
     """Points difference against matchday per league and against binned occupancy (all leagues)."""

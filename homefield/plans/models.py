@@ -120,8 +120,9 @@ def glm_effect_curve(spark: SparkSession, root: str, points: int = 200) -> DataF
 # ------------------------------------------------------------------ outcome model
 def outcome_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Coefficients of the class-balanced three-outcome logit on every match feature row."""
-    model = outcome.fit_balanced(match_features(spark, root))
-    return spark.createDataFrame(outcome.coefficient_table(model), "class INT, term STRING, coef DOUBLE")
+    return derived(spark, root, "outcome_coefficients", lambda: spark.createDataFrame(
+        outcome.coefficient_table(outcome.fit_balanced(match_features(spark, root))),
+        "class INT, term STRING, coef DOUBLE"))
 
 
 def predict_fixtures(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -191,9 +192,8 @@ def score_folds(spark: SparkSession, root: str, splits: int = 5) -> DataFrame:
 
 def permutation_importance(spark: SparkSession, root: str, repeats: int = 5) -> DataFrame:
     """In-sample rise in log loss of the balanced logit when each feature is shuffled."""
-    rows = match_features(spark, root)
-    model = outcome.fit_balanced(rows)
-    return outcome.permutation_importance(rows, model, repeats=repeats)
+    coefs = {(r["class"], r["term"]): r["coef"] for r in outcome_classifier(spark, root).collect()}
+    return outcome.permutation_importance(match_features(spark, root), coefs, repeats=repeats)
 
 
 # ------------------------------------------------------------------ curves and cohorts
