@@ -2,10 +2,11 @@
 
 Every document gets a seeded hash as its random key. Within a source, the mix
 takes whole passes over all documents and then the documents with the lowest
-keys until the next one would exceed the source's budget; the largest later
-documents that fit fill the gap. The cut comes from distributed
-prefix sums: sizes are summed per source and key range, and only the one range
-in which the budget ends is sorted. Texts are never shuffled.
+keys until the next one would exceed the source's budget. That one is left out,
+and the later documents that fit what is left are taken in the same way, until
+none fits. Each cut comes from distributed prefix sums: sizes are summed per
+source and key range, and only the one range in which the budget ends is
+sorted. Texts are never shuffled.
 
 Defined cases: a null source is a source of its own and comes last; a null
 size counts as 0; equal rows have equal keys and are taken together; a source
@@ -14,6 +15,8 @@ without words gets the target 0; an empty table gives empty results.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,8 +27,6 @@ from homefield.session import materialize
 WEIGHTS = (1, 2, 3)
 #: No source and no document is taken more often than this.
 MAX_PASSES = 3
-#: How many later documents may fill the gap that a source's next document leaves.
-FILLS = 3
 #: A key's top bits name its range: 2^12 ranges for each source.
 RANGE_SHIFT = 52
 
@@ -67,65 +68,64 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_p
         F.least(limit.cast("double"), F.coalesce(level * F.col("weight"), limit.cast("double"))).alias("target"))
 
 
-def mixture_cuts(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_passes: int = MAX_PASSES) -> DataFrame:
+def _next_cuts(groups: DataFrame) -> DataFrame:
+    """Where each source's budget ends, from rows ``(of, gap, key, size)`` with one row per source and key.
+
+    Returns ``of, start, gap``: the key of the first row that exceeds the
+    budget, and what the rows before it leave of the budget. Sources whose rows
+    all fit are left out.
+    """
+    groups = groups.withColumn("slot", F.shiftright("key", RANGE_SHIFT))
+    sums = groups.groupBy("of", "gap", "slot").agg(F.sum("size").alias("size")).withColumn(
+        "until", F.sum("size").over(Window.partitionBy("of").orderBy("slot")))
+    ends = sums.where("until > gap").groupBy(F.col("of").alias("ending")).agg(
+        F.min(F.struct("slot", (F.col("until") - F.col("size")).alias("before"))).alias("end"))
+    ends = materialize(ends.select("ending", F.col("end.slot").alias("end_slot"), F.col("end.before").alias("before")), "mixture-ranges")
+    last = groups.join(ends, F.col("of").eqNullSafe(F.col("ending")) & (F.col("slot") == F.col("end_slot"))).withColumn(
+        "until", F.col("before") + F.sum("size").over(Window.partitionBy("of").orderBy("key")))
+    cuts = last.where("until > gap").groupBy("of").agg(
+        F.min(F.struct("key", (F.col("gap") - F.col("until") + F.col("size")).alias("gap"))).alias("cut"))
+    return materialize(cuts.select("of", F.col("cut.key").alias("start"), F.col("cut.gap").alias("gap")), "mixture-cuts")
+
+
+def mixture_cuts(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS,
+                 max_passes: int = MAX_PASSES) -> tuple[DataFrame, DataFrame]:
     """How much of each source the mix takes, from rows ``(source, size, key)``.
 
-    Returns one row per source: ``source, source_size, target, passes`` (whole
-    passes over the source), ``cut_range, cut_key`` (one more copy is taken of
-    the documents below that range, and in it up to that key), ``fill_keys``
-    (and of the documents with those keys).
+    The first table has one row per source: ``source, source_size, target,
+    passes`` (whole passes over the source), ``cut_key`` (one more copy is taken
+    of the documents below that key). The second has ``fill_source, fill_key``
+    of the later documents that are taken once more. Together they fit in the
+    place of one document, so their number does not grow with the source.
     """
-    slot = F.shiftright("key", RANGE_SHIFT)
-    ranges = materialize(
-        sized.groupBy("source", slot.alias("slot")).agg(F.sum("size").alias("size")), "mixture-ranges")
-    targets = source_targets(ranges, weights, max_passes)
+    groups = materialize(sized.groupBy("source", "key").agg(F.sum("size").alias("size")), "mixture-groups")
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    targets = targets.withColumn("passes", passes.cast("long")).withColumn(
-        "left_over", F.col("target") - F.col("passes") * F.col("source_size"))
-    running = Window.partitionBy("source").orderBy("slot")
-    sums = ranges.withColumn("until", F.sum("size").over(running)).withColumnRenamed("source", "of")
-    at = targets.join(sums, targets.source.eqNullSafe(sums.of) & (sums.until > targets.left_over)
-                      & (sums.until - sums["size"] <= targets.left_over) & (targets.left_over > 0), "left")
-    starts = materialize(at.select("source", "source_size", "target", "passes", "left_over", F.col("slot").alias("cut_range"),
-                                   (F.col("until") - F.col("size")).alias("taken_before")), "mixture-starts")
-    last = sized.withColumnRenamed("source", "of").join(
-        starts, F.col("source").eqNullSafe(F.col("of")) & (slot == F.col("cut_range")))
-    within = Window.partitionBy("source").orderBy("key")
-    until = F.col("taken_before") + F.sum("size").over(within)
-    cut = last.withColumn("until", until).where("until <= left_over").groupBy(F.col("source").alias("of")).agg(
-        F.max("key").alias("cut_key"), F.max("until").alias("until"))
-    cuts = materialize(
-        starts.join(cut, F.col("source").eqNullSafe(F.col("of")), "left").select(
-            "source", "source_size", "target", "passes", "cut_range", "cut_key",
-            (F.col("left_over") - F.coalesce("until", "taken_before")).alias("gap"),
-            F.array().cast("array<bigint>").alias("fill_keys")), "mixture-gaps")
-    for _ in range(FILLS):
-        later = sized.withColumnRenamed("source", "of").join(
-            cuts, F.col("source").eqNullSafe(F.col("of")) & ~_taken_again(F.col("key"))
-            & (F.col("size") > 0) & (F.col("size") <= F.col("gap")))
-        fill = later.groupBy("of").agg(F.max(F.struct("size", "key")).alias("fill"))
-        cuts = materialize(cuts.join(fill, F.col("source").eqNullSafe(F.col("of")), "left").withColumn(
-            "gap", F.col("gap") - F.coalesce(F.col("fill.size"), F.lit(0))).withColumn(
-            "fill_keys", F.array_compact(F.array_append("fill_keys", F.col("fill.key")))).drop("of", "fill"), "mixture-cuts")
-    return cuts.drop("gap")
-
-
-def _taken_again(key: Column) -> Column:
-    slot = F.shiftright(key, RANGE_SHIFT)
-    cut = (slot < F.col("cut_range")) | ((slot == F.col("cut_range")) & (key <= F.col("cut_key")))
-    return F.coalesce(cut, F.lit(False)) | F.array_contains("fill_keys", key)
-
-
-def with_copies(rows: DataFrame, source: Column, key: Column, cuts: DataFrame) -> DataFrame:
+    targets = materialize(source_targets(groups, weights, max_passes).withColumn("passes", passes.cast("long")), "mixture-targets")
+    budgets = targets.select(F.col("source").alias("of"), (F.col("target") - F.col("passes") * F.col("source_size")).alias("gap"))
+    of_source = F.col("source").eqNullSafe(F.col("of"))
+    fits = of_source & (F.col("key") > F.col("start")) & (F.col("size") > 0) & (F.col("size") <= F.col("gap"))
+    cuts = [_next_cuts(groups.join(budgets.where("gap > 0"), of_source))]
+    while not cuts[-1].isEmpty():
+        cuts.append(_next_cuts(groups.join(cuts[-1], fits)))
+    spans = materialize(reduce(DataFrame.unionByName, cuts).withColumn(
+        "stop", F.lead("start").over(Window.partitionBy("of").orderBy("start"))), "mixture-spans")
+    fills = groups.join(spans, fits & (F.col("stop").isNull() | (F.col("key") < F.col("stop"))))
+    fills = fills.select(F.col("source").alias("fill_source"), F.col("key").alias("fill_key")).repartition("fill_key")
+    return (targets.join(cuts[0], of_source, "left").select("source", "source_size", "target", "passes", F.col("start").alias("cut_key")),
+            materialize(fills, "mixture-fills"))
+
+
+def with_copies(rows: DataFrame, source: Column, key: Column, cuts: DataFrame, fills: DataFrame) -> DataFrame:
     """``rows`` with the cuts of their source and ``copies``, how often the mix takes the row.
 
-    The cuts are a written table with one row per source. Spark broadcasts it
-    if its size allows, so rows with texts stay where they are.
+    The cuts have one row per source, and the fills are few. Spark broadcasts
+    them if their size allows, so rows with texts stay where they are.
     """
-    extra = F.when(_taken_again(key), 1).otherwise(0)
-    cuts = cuts.withColumnRenamed("source", "cut_source")
-    return rows.join(cuts, source.eqNullSafe(F.col("cut_source"))).withColumn(
-        "copies", F.col("passes") + extra).drop("cut_source")
+    cuts = materialize(cuts.withColumnRenamed("source", "cut_source"), "mixture-passes")
+    extra = F.when((key < F.col("cut_key")) | F.col("fill_key").isNotNull(), 1).otherwise(0)
+    return rows.join(cuts, source.eqNullSafe(F.col("cut_source"))).join(
+        fills, source.eqNullSafe(F.col("fill_source")) & (key == F.col("fill_key")), "left").withColumn(
+        "copies", F.col("passes") + extra).drop("cut_source", "fill_source", "fill_key")
 
 
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_passes: int = MAX_PASSES,
@@ -137,10 +137,10 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_pas
     names = docs.columns
     key = random_key(F.col("doc_id"), F.col("text"), seed=seed)
     sized = materialize(docs.select("source", whitespace_words(F.col("text")).alias("size"), key.alias("key")), "mixture-sizes")
-    cuts = mixture_cuts(sized, weights, max_passes).select(
-        F.col("source"), "passes", "cut_range", "cut_key", "fill_keys")
+    cuts, fills = mixture_cuts(sized, weights, max_passes)
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"))
-    mixed = with_copies(packed, F.col("row")["source"], random_key(F.col("row")["doc_id"], F.col("row")["text"], seed=seed), cuts)
+    mixed = with_copies(packed, F.col("row")["source"], random_key(F.col("row")["doc_id"], F.col("row")["text"], seed=seed),
+                        cuts.select("source", "passes", "cut_key"), fills)
     taken = mixed.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return taken.select(*[F.col("row")[c].alias(c) for c in names])
 
@@ -151,6 +151,6 @@ def mixture_report(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_pa
     key = random_key(F.col("doc_id"), F.col("text"), seed=seed)
     sized = materialize(docs.select("doc_id", "source", whitespace_words(F.col("text")).alias("size"), key.alias("key")),
                         "mixture-sizes")
-    return with_copies(sized, F.col("source"), F.col("key"), mixture_cuts(sized, weights, max_passes)).select(
+    return with_copies(sized, F.col("source"), F.col("key"), *mixture_cuts(sized, weights, max_passes)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).cast("long").alias("taken"),
         "source", "copies")

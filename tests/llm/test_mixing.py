@@ -40,5 +40,22 @@ def test_mixture_meets_its_targets(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in report)
 
 
+def test_no_document_that_fits_is_left_out(spark):
+    """Made-up sources with one very long document each, and a few repeated rows."""
+    rows = [(i, "w " * (300_000 if i < 8 else 20 + i % 90), f"s{i % 8}") for i in range(2400)]
+    rows += rows[100:140]
+    report = mixing.mixture_report(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    for source in {r.source for r in report}:
+        own = [r for r in report if r.source == source]
+        gap = own[0].target - sum(r.taken for r in own)
+        passes = own[0].target // own[0].source_size
+        group = {}
+        for r in own:
+            assert r.copies in (passes, passes + 1)
+            if r.copies == passes:
+                group[r.doc_id] = group.get(r.doc_id, 0) + r["size"]
+        assert gap >= 0 and (gap == 0 or all(size > gap for size in group.values()))
+
+
 def test_empty_table(spark):
     assert mixing.mixture_report(spark.createDataFrame([], "doc_id bigint, text string, source string")).count() == 0
