@@ -4,7 +4,9 @@
 A page whose payload repeats that of another page becomes a revisit record.
 ``read_archives`` checks every record. After a failed check it searches for
 the next valid gzip member or version line, goes on there, and reports the
-skipped bytes as a row of their own, so nothing is lost silently.
+skipped bytes as a row of their own, so nothing is lost silently. Within a gzip
+member it searches the decompressed content, also that of a broken member as
+far as it can be decompressed.
 
 Defined cases: a null payload is empty, a null url is left out, a null id
 stays null; repeated rows give a record each; an empty file gives no rows.
@@ -136,18 +138,53 @@ def _parse(data: bytes, at: int) -> tuple[dict, int]:
             "payload_digest": digest.lower() or actual}, end + 4
 
 
-def _member(data: memoryview, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``at`` and where it ends."""
+def _member(data: memoryview, at: int) -> tuple[bytes, int, str]:
+    """The content of the gzip member at ``at``, where it ends, and what is wrong with it.
+
+    Of a broken member this is what can be decompressed, and where that stops.
+    """
     stream, out, pos = zlib.decompressobj(31), [], at
     try:
         while not stream.eof and pos < len(data):
             out.append(stream.decompress(data[pos:pos + 65_536]))
             pos += 65_536
-    except zlib.error as error:
-        raise _Damaged("broken gzip member") from error
-    if not stream.eof:
-        raise _Damaged("gzip member without end")
-    return b"".join(out), min(pos, len(data)) - len(stream.unused_data)
+    except zlib.error:
+        stream = zlib.decompressobj(31)
+        out = [stream.decompress(data[at:pos])]
+        try:
+            while pos < len(data):  # byte by byte, as a failed call returns nothing
+                out.append(stream.decompress(data[pos:pos + 1]))
+                pos += 1
+        except zlib.error:
+            pass
+        return b"".join(out), pos, "broken gzip member"
+    end = min(pos, len(data)) - len(stream.unused_data)
+    return b"".join(out), end, "" if stream.eof else "gzip member without end"
+
+
+def _contained(content: bytes) -> tuple[list[dict], int, str]:
+    """Records in a member's content with the gaps before them, where the last record ends, and what is wrong after it."""
+    found, at, end, why = [], 0, 0, ""
+    while at < len(content):
+        try:
+            record, at = _parse(content, at)
+        except _Damaged as problem:
+            why = why or str(problem)
+            line = content.find(b"WARC/1.", at + 1)
+            at = line if line >= 0 else len(content)
+            continue
+        if why:
+            found.append({"record_type": "gap", "problem": why})
+        found.append(record)
+        end, why = at, ""
+    return found, end, why
+
+
+def _compressed_end(data: memoryview, at: int, stop: int, size: int) -> int:
+    """Where the first ``size`` bytes of the content of the member at ``at`` end in ``data``, before ``stop``."""
+    stream = zlib.decompressobj(31)
+    stream.decompress(data[at:stop], size)
+    return stop - len(stream.unconsumed_tail)
 
 
 def _next_start(data: bytes, at: int) -> int:
@@ -158,30 +195,42 @@ def _next_start(data: bytes, at: int) -> int:
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """Every record of an archive that passes its checks, and a row for each gap between them."""
+    """Every record of an archive that passes its checks, and a row for each gap between them.
+
+    Records and gaps within a gzip member have the member's byte range. Records
+    of a broken member name its problem, as its checksum can't vouch for them.
+    """
     view, at, gap, why = memoryview(data), 0, None, ""
     while at < len(data):
-        try:
-            if data.startswith(_GZIP, at):
-                content, end = _member(view, at)
-                found, inner = [], 0
-                while inner < len(content):
-                    record, inner = _parse(content, inner)
-                    found.append(record)
-            else:
+        broken = damage = ""
+        if data.startswith(_GZIP, at):
+            content, end, broken = _member(view, at)
+            found, size, damage = _contained(content)
+            if broken and found:
+                end = _compressed_end(view, at, end, size)
+        else:
+            try:
                 record, end = _parse(data, at)
                 found = [record]
-        except _Damaged as problem:
+            except _Damaged as problem:
+                found, damage = [], str(problem)
+        if not found and (broken or damage):
             if gap is None:
-                gap, why = at, str(problem)
+                gap, why = at, broken or damage
             at = _next_start(data, at + 1)
             continue
-        if gap is not None:
+        if gap is not None and gap < at:
             yield {"record_type": "gap", "offset": gap, "length": at - gap, "problem": why}
-            gap = None
-        yield from ({"offset": at, "length": end - at} | record for record in found)
+        gap = None
+        place = {"offset": at, "length": end - at}
+        yield from (place | {"problem": broken or None} | record for record in found)
         at = end
-    if gap is not None:
+        if broken:  # what follows the last record may be the next member, which the broken one ran into
+            gap, why = end, broken
+            at = _next_start(data, end)
+        elif damage:
+            yield place | {"record_type": "gap", "problem": damage}
+    if gap is not None and gap < len(data):
         yield {"record_type": "gap", "offset": gap, "length": len(data) - gap, "problem": why}
 
 

@@ -1,6 +1,7 @@
 """WARC archives: a round trip, and recovery from bytes that the test damages on purpose."""
 
 import hashlib
+import zlib
 from pathlib import Path
 
 from rows import prose
@@ -47,3 +48,24 @@ def test_salvage_skips_damage_and_reports_it(spark, tmp_path):
     Path(tmp_path, "empty.warc").write_bytes(b"")
     rows = warc.read_archives(spark, str(tmp_path)).collect()
     assert sum(r.record_type == "gap" for r in rows) == 6 and sum(r.record_type == "response" for r in rows) == 8
+
+
+def test_salvage_within_members_of_several_records():
+    """The damage is made by the test."""
+    ids = lambda rows: [int(r["record_id"].split(":")[-1]) for r in rows if r["record_type"] != "gap"]
+    parts = records(40, False)
+    wrong = parts[:2] + [parts[2].replace(b"page 2 page", b"page 2 pagf")] + parts[3:]
+    found = list(warc.salvage(warc._gzip(b"".join(wrong)) + warc._gzip(parts[0])))
+    assert ids(found) == [0, 1, *range(3, 40), 0]
+    assert [r["problem"] for r in found if r["record_type"] == "gap"] == ["wrong payload digest"]
+    last = list(warc.salvage(warc._gzip(b"".join(parts[:3]) + wrong[2])))
+    assert ids(last) == [0, 1, 2] and last[-1]["record_type"] == "gap"
+
+    stored = zlib.compressobj(0, zlib.DEFLATED, 31)
+    stored = stored.compress(b"".join(parts)) + stored.flush()
+    for whole in (warc._gzip(b"".join(parts)), stored):
+        cut = list(warc.salvage(whole[:len(whole) // 2] + warc._gzip(parts[39])))
+        assert len(ids(cut)) > 10 and ids(cut) == [*range(len(ids(cut)) - 1), 39]
+        assert all(r["problem"] for r in cut[:-1]) and cut[-1]["problem"] is None
+        no_checksum = whole[:-8] + bytes(8)
+        assert ids(warc.salvage(no_checksum)) == list(range(40))
