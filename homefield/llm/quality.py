@@ -32,11 +32,12 @@ BATCH = 32
 RATE = 0.15
 
 
-def buckets_of(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Buckets of the texts' tokens, kind by kind, each with where a text's tokens start.
+def buckets_of(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Buckets of the texts' tokens, kind by kind, each with where every text's tokens start and end.
 
     Kinds are byte n-grams, which see case and punctuation; words; whether a
     word repeats the one before it; and one token for the length in powers of two.
+    No token reaches into another text.
     """
     spread = lambda x: ((x * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(47)).astype(np.int32)
     packed = data.astype(np.uint64)
@@ -44,19 +45,24 @@ def buckets_of(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarr
         grams = np.zeros(max(0, len(data) - n + 1), np.uint64)
         for k in range(n):
             grams = grams << np.uint64(8) | packed[k:k + len(grams)]
-        yield spread(grams + np.uint64(n << 40)), np.minimum(offsets, len(grams))
+        first = np.minimum(offsets[:-1], len(grams))
+        yield spread(grams + np.uint64(n << 40)), first, np.maximum(first, offsets[1:] - (n - 1))
     words = find_words(data, offsets)
-    yield spread(words.hashes), words.first
+    yield spread(words.hashes), words.first[:-1], words.first[1:]
     again = np.zeros(len(words.hashes), np.uint64)
     again[1:] = words.hashes[1:] == words.hashes[:-1]
-    yield spread(again + np.uint64(7 << 50)), words.first
+    again[words.first[:-1][words.first[:-1] < len(again)]] = 0
+    yield spread(again + np.uint64(7 << 50)), words.first[:-1], words.first[1:]
     length = np.log2(np.diff(offsets) + 1).astype(np.uint64)
-    yield spread(length + np.uint64(9 << 50)), np.arange(len(offsets))
+    yield spread(length + np.uint64(9 << 50)), np.arange(len(length)), np.arange(len(length)) + 1
 
 
-def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    total = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
-    return total[first[1:]] - total[first[:-1]]
+def _sums(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Sum of each text's values; each is added up alone, so that equal texts have equal sums to the last digit."""
+    if not len(first):
+        return np.zeros(0)
+    borders = np.stack([first, last], axis=1).ravel()
+    return np.where(last > first, np.add.reduceat(np.append(values, 0.0), borders)[::2], 0.0)
 
 
 def fit(data: np.ndarray, offsets: np.ndarray, good: np.ndarray, seed: int = 1) -> np.ndarray:
@@ -68,7 +74,7 @@ def fit(data: np.ndarray, offsets: np.ndarray, good: np.ndarray, seed: int = 1)
     for start, end, part, starts in text_steps(data, offsets, 1_000_000):
         kinds = list(buckets_of(part, starts))
         for i in range(end - start):
-            found = [np.unique(bucket[first[i]:first[i + 1]], return_counts=True) for bucket, first in kinds]
+            found = [np.unique(bucket[first[i]:last[i]], return_counts=True) for bucket, first, last in kinds]
             # each kind has the same share in the mean
             share = [(count / (max(1, count.sum()) * len(kinds))).astype(np.float32) for _, count in found]
             rows.append((np.concatenate([own for own, _ in found]), np.concatenate(share)))
@@ -105,8 +111,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str, per_class: int =
 def scores_of(data: np.ndarray, offsets: np.ndarray, model: np.ndarray) -> np.ndarray:
     """Probability of label 1 for each text."""
     odds, kinds = np.zeros(len(offsets) - 1), 0
-    for bucket, first in buckets_of(data, offsets):
-        odds += _sums(model[bucket], first) / np.maximum(1, np.diff(first))
+    for bucket, first, last in buckets_of(data, offsets):
+        odds += _sums(model[bucket], first, last) / np.maximum(1, last - first)
         kinds += 1
     return 1 / (1 + np.exp(-odds / kinds))
 

@@ -46,6 +46,13 @@ def test_quality_of_held_out_texts(spark):
     assert len(odd) == len(corpus()) and all(0 <= r.quality_score <= 1 for r in odd)
 
 
+def test_quality_of_a_text_does_not_depend_on_its_neighbours():
+    texts = ["ab", "", "a", "so so", "so", "x y", "é", "ab", prose(1, 50), "so", "abc", "abcd", "", "a"]
+    model = np.random.default_rng(1).normal(size=quality.BUCKETS)
+    alone = [quality.scores_of(*text_bytes(pa.array([t])), model)[0] for t in texts]
+    assert quality.scores_of(*text_bytes(pa.array(texts)), model).tolist() == alone
+
+
 def test_models_read_labelled_rows(spark):
     docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(graded(60, 3))] + [(None, None)], "doc_id bigint, text string")
     labels = spark.createDataFrame([(i, g) for i, (_, g) in enumerate(graded(60, 3))] + [(None, 1), (3, None)], "doc_id bigint, label int")
