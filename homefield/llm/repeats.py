@@ -1,9 +1,9 @@
-"""Removal of byte strings that occur before, by a depth-limited radix sort of suffixes.
+"""Removal of byte strings that occur before, by grouping windows of text in two passes.
 
-Every window of ``WINDOW`` bytes is a suffix cut off at that depth. Suffixes
-are ordered by digits, the most significant first, and only those that still
-share all digits with another go on to the next pass. What is equal after the
-last pass is exactly the set of repeated windows.
+Every ``WINDOW`` bytes in a row are a window. Windows are grouped by digits,
+which are hashes, and only those that still share all digits with another go
+on to the next pass. What is equal after the last pass is the set of repeated
+windows.
 
 The first digit of a window is its smallest ``GRAM``-byte string by hash.
 Neighbouring windows mostly share it, so they travel as one row, a stretch,
