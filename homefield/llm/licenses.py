@@ -1,10 +1,10 @@
 """Licence scan with a positional index of rare licence words.
 
 The index holds the words of licence notices with their positions. Document
-frequencies over the whole corpus tell which words of a notice are rarest. In
-each text, an occurrence of such a word proposes where the notice would start;
-the notice's other rare words must stand at the same relative positions, and
-its mandatory key phrase must stand there word for word. Everything is
+frequencies over the whole corpus tell which word of a notice's mandatory key
+phrase is rarest. In each text, an occurrence of that word proposes where the
+notice would start, and the key phrase must stand there word for word. So every
+key phrase is found, whatever the words around it. Everything is
 evaluated within a row, so no text is shuffled and a hot word stays cheap.
 
 Defined cases: a null or empty text has no words and no labels; repeated rows
@@ -47,8 +47,6 @@ NOTICES = (
     ("unlicense", "this is free and unencumbered software released into the public domain",
      "free and unencumbered software"),
 )
-#: Rare words per notice that the index looks up.
-ANCHORS = 3
 
 
 def license_vocabulary() -> list[str]:
@@ -70,30 +68,20 @@ def inverse_frequencies(words: DataFrame) -> dict[str, float]:
 
 
 def _postings(idf: dict[str, float], rows: list[tuple[str, str, str]]) -> list[dict]:
-    """Index entries: for each notice, its rarest words in order, with what must stand around them."""
+    """Index entries: for each notice, the rarest word of its key phrase, with what must stand around it."""
     out = []
-    for label, notice, key in rows:
-        words = notice.split()
-        at = notice[:notice.index(key)].count(" ")
-        rare = sorted({w: words.index(w) for w in words}.items(), key=lambda x: (-idf[x[0]], x[1]))[:ANCHORS]
-        for rank, (word, offset) in enumerate(rare):
-            out.append({"word": word, "offset": offset, "label": label, "notice": words, "rarer": rare[:rank],
-                        "others": [x for x in rare if x[0] != word], "key_at": at, "key": key.split()})
+    for label, notice, phrase in rows:
+        at, key = notice[:notice.index(phrase)].count(" "), phrase.split()
+        word = max(key, key=idf.__getitem__)
+        out.append({"word": word, "offset": at + key.index(word), "label": label, "notice": notice.split(), "key_at": at, "key": key})
     return out
 
 
-def _place(words: Column, hits: Column, post: dict, start_of: Column | None = None) -> Column:
-    """Starts of a notice that one of its rare words proposes and that pass the checks."""
-    def at(start: Column, offset: int) -> Column:
-        return F.get(words, start + offset)
-
+def _place(words: Column, hits: Column, post: dict) -> Column:
+    """Starts of a notice that the rarest word of its key phrase proposes and where that phrase stands."""
     def holds(start: Column) -> Column:
         key = F.slice(words, start + post["key_at"] + 1, len(post["key"])) == F.array(*map(F.lit, post["key"]))
-        agreeing = sum((F.when(at(start, o) == w, 1).otherwise(0) for w, o in post["others"]), F.lit(0))
-        found = (start + post["key_at"] >= 0) & (agreeing >= min(1, len(post["others"]))) & key
-        for word, offset in post["rarer"]:  # a rarer word at its place proposes the same start
-            found = found & ~F.coalesce(at(start, offset) == word, F.lit(False))
-        return found
+        return (start + post["key_at"] >= 0) & key
 
     starts = F.transform(F.filter(hits, lambda h: h["word"] == post["word"]), lambda h: h["at"] - post["offset"])
     return F.filter(starts, holds)
@@ -110,7 +98,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"))
     packed = packed.withColumn("words", word_array(F.col("row")[text]))
     idf = inverse_frequencies(packed.select("words"))
-    phrases = [p for p in _postings(idf, [(label, phrase, phrase) for phrase, label in PHRASES.items()]) if not p["rarer"]]
+    phrases = _postings(idf, [(label, phrase, phrase) for phrase, label in PHRASES.items()])
     notices = _postings(idf, list(NOTICES))
     anchors = sorted({p["word"] for p in phrases + notices})
     hits = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))),

@@ -23,3 +23,14 @@ def test_phrases_and_notices(spark):
     assert by_id[104].license_labels == ["bsd"] and by_id[104].license_score == 1
     assert by_id[105].license_labels == ["bsd"] and 0.5 < by_id[105].license_score < 1
     assert by_id[106].license_labels == ["gpl"] and by_id[107].license_labels == []
+
+
+def test_key_phrases_with_other_words_around_them(spark):
+    """Every key phrase gives its label, also when the notice's other words are missing."""
+    texts = ["Licensed under the Mozilla Public License 2.0"] * 2 + ["subject and terms"] * 9
+    texts += [text for _, _, key in licenses.NOTICES for text in (key, f"x {key} y")]
+    found = licenses.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    for row in found:
+        own = f" {' '.join(words(row.text))} "
+        assert row.license_labels == sorted({label for label, _, key in licenses.NOTICES if f" {key} " in own})
+    assert found[0].license_labels == ["mpl-2"]
