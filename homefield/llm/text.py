@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 GAP_PATTERN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Bytes of text that one step of an array function handles at once; a longer text is a step of its own.
 STEP_BYTES = 4_000_000
+#: Longer byte ranges are hashed by blocks of this size.
+HASH_BLOCK = 64
+#: Byte ranges of up to 8 times this size are compared as numbers.
+HEAD_NUMBERS = 3
 
 _BYTES = np.arange(256)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32,
@@ -64,9 +69,23 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, whole
     """64-bit hashes of the byte ranges from each start to its end.
 
     Bytes between the ranges have the value 0, unless ``whole`` is false: then the ranges may end early.
+    Powers of one base alone would give some long strings of two letters the same hash. So ranges above
+    ``HASH_BLOCK`` bytes sum up the hashes of their blocks, each spread anew by its place.
     """
+    blocks = np.maximum(-(-(ends - starts) // HASH_BLOCK), 1)
+    if not len(starts) or blocks.max() == 1:
+        return _block_hashes(values, starts, ends, whole)
+    first = np.cumsum(blocks) - blocks
+    place = ranges(np.zeros(len(starts), np.int64), blocks)
+    opens = np.repeat(starts, blocks) + place * HASH_BLOCK
+    hashes = _block_hashes(values, opens, np.minimum(opens + HASH_BLOCK, np.repeat(ends, blocks)), whole)
+    placed = mix(hashes + place.astype(np.uint64) * np.uint64(_BASE))
+    return np.where(blocks == 1, hashes[first], np.add.reduceat(placed, first))
+
+
+def _block_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, whole: bool) -> np.ndarray:
     hashes = np.empty(len(starts), np.uint64)
-    # positions count from the first range of each block, so one small table of powers serves every length
+    # positions count from the first range of each step, so one small table of powers serves every length
     at = 0
     while at < len(starts):
         end = max(at + 1, int(np.searchsorted(starts, starts[at] + STEP_BYTES // 4)))
@@ -83,6 +102,56 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, whole
     return mix(hashes)
 
 
+def range_heads(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The first bytes of each range as ``HEAD_NUMBERS`` numbers, followed by zeros, and its size as one more."""
+    padded = np.concatenate([data, np.zeros(8 * HEAD_NUMBERS, np.uint8)])
+    at_any_byte = np.ndarray(len(padded) - 7, "<u8", padded, 0, (1,))
+    sizes = ends - starts
+    heads = np.empty((HEAD_NUMBERS + 1, len(starts)), np.uint64)
+    for k in range(HEAD_NUMBERS):
+        inside = np.clip(sizes - 8 * k, 0, 8)
+        kept = np.where(inside == 8, np.uint64(2**64 - 1), (np.uint64(1) << (inside.astype(np.uint64) % np.uint64(8) * np.uint64(8))) - np.uint64(1))
+        heads[k] = at_any_byte[np.minimum(starts + 8 * k, len(data))] & kept
+    heads[-1] = sizes
+    return heads
+
+
+def head_hashes(heads: np.ndarray) -> np.ndarray:
+    """One hash of each column of ``range_heads``."""
+    out = np.zeros(heads.shape[1], np.uint64)
+    for numbers in heads:
+        out = (out ^ numbers) * np.uint64(_BASE)
+        out ^= out >> np.uint64(29)
+    return mix(out)
+
+
+def distinct_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each byte range's group of equal ranges, and one range of each group.
+
+    Ranges are equal only when all bytes are: those that fit ``range_heads`` are compared as numbers, others as strings.
+    """
+    heads = range_heads(data, starts, ends)
+    which, found = pd.factorize(head_hashes(heads))
+    example = np.empty(len(found), np.int64)
+    example[which[::-1]] = np.arange(len(which))[::-1]
+    apart = heads[-1] > 8 * HEAD_NUMBERS
+    apart |= (heads != heads[:, example[which]]).any(axis=0)
+    rows = np.flatnonzero(apart)
+    if not len(rows):
+        return which, example
+    groups: dict[bytes, int] = {}
+    more: list[int] = []
+    raw = data.tobytes()
+    for row, a, b in zip(rows.tolist(), starts[rows].tolist(), ends[rows].tolist()):
+        number = groups.setdefault(raw[a:b], len(groups))
+        if number == len(more):
+            more.append(row)
+        which[row] = len(example) + number
+    used = np.zeros(len(example) + len(more), bool)
+    used[which] = True
+    return (np.cumsum(used) - 1)[which], np.concatenate([example, more]).astype(np.int64)[used]
+
+
 def byte_prefix_hashes(data: np.ndarray, kind: int = 0) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
     """A function that hashes any byte ranges, given by starts and sizes; each ``kind`` hashes differently."""
     up, down = _powers(len(data) + 1)
@@ -96,11 +165,6 @@ def word_values(data: np.ndarray) -> np.ndarray:
     return _VALUES[_LOWER[data]]
 
 
-def byte_values(data: np.ndarray) -> np.ndarray:
-    """The value of each byte in ``range_hashes``; no byte has the value 0."""
-    return _ALL_VALUES[data]
-
-
 @dataclass
 class Words:
     """Words of consecutive texts: byte range and 64-bit hash of each, and the first word of each text."""

@@ -17,13 +17,12 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from homefield.llm.text import byte_values, range_hashes, ranges, steps
+from homefield.llm.text import HEAD_NUMBERS, distinct_ranges, head_hashes, range_heads, ranges, steps
 from homefield.session import materialize
 
 ORC_OPTIONS = {
@@ -66,7 +65,7 @@ class PieceEncoder:
         added = self.tokenizer.get_added_tokens_decoder()
         self.special = [t.content.encode() for t in added.values()]
         self.mark = next(((t.content, i) for i, t in added.items() if t.special and not (t.lstrip or t.rstrip)), (None, None))
-        self.hashes = np.zeros(REMEMBERED, np.uint64)
+        self.heads = np.zeros((HEAD_NUMBERS + 1, REMEMBERED), np.uint64)
         self.lengths = np.zeros(REMEMBERED, np.int32)
         self.ids = np.zeros((REMEMBERED, SHORT), np.int32)
 
@@ -95,10 +94,14 @@ class PieceEncoder:
         starts = np.append(0, ends[:-1] + 1)
         return [ids[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
 
-    def _look_up(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of distinct pieces: where each piece's ids start, how many they are, and all ids."""
-        slots = (hashes & np.uint64(REMEMBERED - 1)).astype(np.int64)
-        known = (self.hashes[slots] == hashes) & (self.lengths[slots] > 0)
+    def _look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of distinct pieces: where each piece's ids start, how many they are, and all ids.
+
+        A piece is known when all its bytes are; pieces too long for ``range_heads`` are never remembered.
+        """
+        heads = range_heads(data, starts, ends)
+        slots = (head_hashes(heads) & np.uint64(REMEMBERED - 1)).astype(np.int64)
+        known = (self.heads[:, slots] == heads).all(axis=0) & (self.lengths[slots] > 0) & (heads[-1] <= 8 * HEAD_NUMBERS)
         lengths = np.where(known, self.lengths[slots], 0).astype(np.int64)
         ids = self.ids[slots]
         long: dict[int, np.ndarray] = {}
@@ -118,7 +121,8 @@ class PieceEncoder:
             block[places] = np.concatenate(found)[np.repeat(short, counts)]
             ids[rows] = block
         fresh = new[lengths[new] > 0]
-        self.hashes[slots[fresh]], self.lengths[slots[fresh]], self.ids[slots[fresh]] = hashes[fresh], lengths[fresh], ids[fresh]
+        fresh = fresh[np.unique(slots[fresh], return_index=True)[1]]
+        self.heads[:, slots[fresh]], self.lengths[slots[fresh]], self.ids[slots[fresh]] = heads[:, fresh], lengths[fresh], ids[fresh]
         flat = [ids[np.arange(SHORT) < lengths[:, None]]]
         first = np.cumsum(lengths) - lengths
         end = len(flat[0])
@@ -135,10 +139,8 @@ class PieceEncoder:
         if not len(starts):
             return np.arange(n + 1), np.full(n, end_id, np.int32)
         ends = np.append(starts[1:], len(data))
-        which, hashes = pd.factorize(range_hashes(byte_values(data), starts, ends))
-        example = np.empty(len(hashes), np.int64)
-        example[which[::-1]] = np.arange(len(which))[::-1]
-        first, lengths, ids = self._look_up(data, hashes, starts[example], ends[example])
+        which, example = distinct_ranges(data, starts, ends)
+        first, lengths, ids = self._look_up(data, starts[example], ends[example])
         per_piece = lengths[which]
         until = np.concatenate([[0], np.cumsum(per_piece)])[np.searchsorted(starts, offsets)] + np.arange(n + 1)
         out = np.full(until[-1], end_id, np.int32)

@@ -27,3 +27,11 @@ def corpus():
              "a b c", "la " * 400, prose(5, 3000), base.upper(), prose(6, 25) + passage[:90], passage + passage]
     rows = [(i, t, ["x", "y", None][i % 3], "kept", "kept") for i, t in enumerate(texts)]
     return [*rows, rows[4], (None, prose(7, 60), "y", None, None), (3, prose(8, 60), None, None, None)]
+
+
+def two_letter_words(size):
+    """Two different words of ``size`` letters (a power of two) whose letters cancel out in sums over powers of one base."""
+    bits = [0]
+    while len(bits) < size:
+        bits += [1 - b for b in bits]
+    return "".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)

@@ -1,6 +1,6 @@
 """Benchmark passages against a plain search for runs of ten words."""
 
-from rows import SCHEMA, corpus, prose, words
+from rows import SCHEMA, corpus, prose, two_letter_words, words
 
 from homefield.llm import contamination
 
@@ -44,3 +44,10 @@ def test_removal_keeps_clean_documents_and_all_columns(spark):
     assert set(clean) == {1, 2, 3} and clean[2].text == rows[1][1] and clean[3].text is None
     assert words(clean[1].text) == ["before", "after"]
     assert contamination.remove_benchmark_passages(docs.limit(0), benchmark.limit(0)).count() == 0
+
+
+def test_long_words_that_differ_are_no_hit(spark):
+    one, other = two_letter_words(1024)
+    docs = spark.createDataFrame([(1, other), (2, one)], "doc_id bigint, text string")
+    found = contamination.find_benchmark_passages(docs, spark.createDataFrame([(1, one)], "item_id int, text string"))
+    assert {r.doc_id: r.n_hit for r in found.collect()} == {1: 0, 2: 1}

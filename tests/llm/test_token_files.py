@@ -5,12 +5,13 @@ import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
-from rows import SCHEMA, corpus
+from rows import SCHEMA, corpus, two_letter_words
 from tokenizers import Tokenizer
 
 from homefield.llm import jobs, token_files
 
-ODD = ["a  b", " \n x", "a\n b\n \n c  ", "don't 'LL we'll", "<|endoftext|> a<|endoftext|>b", "tab\t x 12ab3 « b » 　 z", "a" * 3000, "A.B!! ,,, ...x"]
+ODD = ["a  b", " \n x", "a\n b\n \n c  ", "don't 'LL we'll", "<|endoftext|> a<|endoftext|>b", "tab\t x 12ab3 « b » 　 z", "a" * 3000, "A.B!! ,,, ...x",
+       " ".join(two_letter_words(1024) + two_letter_words(65536)), "nul\x00 nul\x00\x00 nul"]
 
 
 def test_round_trip(spark, tmp_path):
