@@ -13,12 +13,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homefield.llm import contamination, licenses, mixing, near_duplicates, quality, repeats, token_files, toxicity, warc
+from homefield.llm import contamination, licenses, mixing, near_duplicates, packing, quality, repeats, token_files, toxicity, warc
 from homefield.session import state_path
 
 #: Tokenizer file within the folder that TOKENIZER_DIR names, and the id that ends a document.
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+#: Tokenizer file of the packed sequences, the id that ends a document there, and the tokens of a sequence.
+PACKED_TOKENIZER_FILE = "word_bpe_49k.json"
+PACKED_END_ID = 0
+SEQUENCE_TOKENS = 2048
 #: Documents of this expected severity or more count as toxic.
 REJECTED_SEVERITY = 0.5
 
@@ -59,9 +63,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.page_records(warc.read_archives(spark, path))
 
 
-def tokenizer_json(folder: str | None = None) -> str:
-    """The tokenizer's definition; ``folder`` defaults to the one that TOKENIZER_DIR names."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text()
+def tokenizer_json(folder: str | None = None, file: str = TOKENIZER_FILE) -> str:
+    """A tokenizer's definition; ``folder`` defaults to the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], file).read_text()
 
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,6 +75,14 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.token_index(spark, path)
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each document's pieces in sequences of equal size."""
+    docs = read_table(spark, folder, "documents")
+    pieces = packing.token_pieces(docs, tokenizer_json(file=PACKED_TOKENIZER_FILE), PACKED_END_ID, SEQUENCE_TOKENS)
+    return packing.pack(pieces, SEQUENCE_TOKENS).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
 def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Expected toxicity of each document, with a model fitted on the labelled ones."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

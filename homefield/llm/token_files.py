@@ -50,8 +50,8 @@ _SOLID = (_BYTES > 32) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 class PieceEncoder:
     """Encodes texts by pieces and remembers the ids of frequent pieces.
 
-    The vocabulary is a byte-level BPE that never merges across the borders
-    of its words. Two places always are such borders: before a space that other text
+    The vocabulary is a BPE that never merges across the borders of its
+    words. Two places always are such borders: before a space that other text
     follows, and between an ASCII letter and an ASCII character that is none.
     The ids of a text are therefore those of the pieces between these places.
     A text that holds a special token is one piece.
@@ -153,7 +153,8 @@ class PieceEncoder:
 _ENCODERS: dict[int, PieceEncoder] = {}
 
 
-def _encoder(tokenizer_json: str) -> PieceEncoder:
+def shared_encoder(tokenizer_json: str) -> PieceEncoder:
+    """This worker's encoder of a tokenizer; it keeps what it remembers between batches."""
     key = hash(tokenizer_json)
     if key not in _ENCODERS:
         _ENCODERS[key] = PieceEncoder(tokenizer_json)
@@ -164,7 +165,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     """``doc_id, token_ids`` of rows ``(doc_id, text)``, in the order of the rows."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json)
+        encoder = shared_encoder(tokenizer_json)
         for batch in batches:
             for part, data, offsets in steps(batch, "text"):
                 first, ids = encoder.encode(data, offsets, end_id)
