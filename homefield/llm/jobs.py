@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homefield.llm import contamination, licenses, mixing, near_duplicates, packing, quality, repeats, token_files, toxicity, warc
+from homefield.llm import alignment, contamination, licenses, mixing, near_duplicates, packing, quality, repeats, token_files, toxicity, warc
 from homefield.session import state_path
 
 #: Tokenizer file within the folder that TOKENIZER_DIR names, and the id that ends a document.
@@ -23,6 +23,8 @@ END_ID = 2
 PACKED_TOKENIZER_FILE = "word_bpe_49k.json"
 PACKED_END_ID = 0
 SEQUENCE_TOKENS = 2048
+#: Sentencepiece model whose tokens are aligned with those of ``TOKENIZER_FILE``.
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 #: Documents of this expected severity or more count as toxic.
 REJECTED_SEVERITY = 0.5
 
@@ -83,6 +85,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its links are in the corpus."""
+    model = Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE).read_bytes()
+    aligned, counts = alignment.align_tokens(read_table(spark, folder, "documents"), tokenizer_json(), model)
+    return alignment.rate_links(aligned, counts).select(
+        F.col("doc_id").cast("long").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Expected toxicity of each document, with a model fitted on the labelled ones."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
