@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homefield.llm import alignment, contamination, licenses, mixing, near_duplicates, packing, quality, repeats, token_files, toxicity, warc
+from homefield.llm import alignment, contamination, licenses, mixing, near_duplicates, packing, phrases, quality, repeats, token_files, toxicity, warc
 from homefield.session import state_path
 
 #: Tokenizer file within the folder that TOKENIZER_DIR names, and the id that ends a document.
@@ -93,6 +93,11 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"))
+
+
 def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Expected toxicity of each document, with a model fitted on the labelled ones."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
