@@ -5,10 +5,11 @@ into words, and A-Z are lower-cased. The phrases of up to five words that start
 at each word form a suffix tree of that depth. The tree is built in parts that
 each fit a task's memory:
 
-1. All words are counted. A word below the least count is in no frequent
-   phrase, so suffixes end before it.
-2. A prefix is a task's unit of work. Prefixes with too many suffixes are made
-   one word longer and counted again, until each is small or five words long.
+1. All words are counted, and neighbouring words by a hash of each pair. A pair
+   below the least count is in no frequent phrase, so suffixes end within it.
+2. A prefix is a task's unit of work: two words at first. Prefixes with too many
+   suffixes are made one word longer and counted again, until each is small or
+   five words long.
 3. Groups of prefixes take their suffixes from all texts. Each group builds its
    subtrees level by level, only below nodes that are frequent, and reads the
    counts of the nodes from their leaves.
@@ -43,7 +44,10 @@ LONGEST = 5
 GROUP_SUFFIXES = 2_000_000
 PREFIX_SUFFIXES = 250_000
 #: Size of the table that tells which words can be frequent; a power of two.
-FILTER_SIZE = 2**22
+WORD_SLOTS = 2**22
+#: Least and largest size of the table that tells which pairs can be frequent, and the slots that one task sums up.
+PAIR_SLOTS = (2**16, 2**28)
+BLOCK_SLOTS = 2**20
 NO_LANGUAGE = "und"
 
 _BYTES = np.arange(256)
@@ -147,6 +151,22 @@ def prefix_hashes(words: np.ndarray) -> np.ndarray:
     return out
 
 
+@dataclass
+class Filters:
+    """Which words and which pairs of neighbours can be frequent, and the pairs that may have too many suffixes, by slot."""
+
+    words: np.ndarray
+    pairs: np.ndarray | None = None
+    large: np.ndarray | None = None
+    slots: int = 0
+
+    def neighbours(self, words: PieceWords) -> tuple[np.ndarray, np.ndarray]:
+        """Places of words that can be frequent and have such a successor in their piece, and the slot of each such pair."""
+        live = self.words[(words.keys & np.uint64(WORD_SLOTS - 1)).astype(np.int64)]
+        at = np.flatnonzero(live[:-1] & live[1:] & (words.piece[:-1] == words.piece[1:]))
+        return at, (prefix_hashes(words.keys[at[:, None] + np.arange(2)]) & np.uint64(self.slots - 1)).astype(np.int64)
+
+
 @dataclass
 class Suffixes:
     """Suffixes of a step: place of the first word among ``keys``, number of words, and length of the prefix that names the group."""
@@ -155,30 +175,64 @@ class Suffixes:
     first: np.ndarray
     length: np.ndarray
     prefix: np.ndarray
+    large: np.ndarray
 
     def words(self, rows: np.ndarray, n: int) -> np.ndarray:
         return self.keys[self.first[rows][:, None] + np.arange(n)]
 
 
-def find_suffixes(words: PieceWords, frequent: np.ndarray, heavy: list[Heavy]) -> Suffixes:
-    """Suffixes of two words or more; they end at their piece's end or before a word that can't be frequent."""
-    keys = words.keys
-    live = frequent[(keys & np.uint64(FILTER_SIZE - 1)).astype(np.int64)]
-    length = live.astype(np.int64)
-    for k in range(1, LONGEST):
-        going = (length[:len(keys) - k] == k) & live[k:] & (words.piece[k:] == words.piece[:len(keys) - k])
-        length[:len(keys) - k] += going
-    found = Suffixes(keys, np.flatnonzero(length > 1), length[length > 1], np.ones(int((length > 1).sum()), np.int64))
-    for n, level in enumerate(heavy, 1):
+def find_suffixes(words: PieceWords, filters: Filters, heavy: list[Heavy]) -> Suffixes:
+    """Suffixes of two words or more; they end at their piece's end or within a pair that can't be frequent."""
+    at, slot = filters.neighbours(words)
+    kept = np.unpackbits(filters.pairs[slot >> 3][:, None], axis=1)[np.arange(len(slot)), slot & 7] == 1
+    at, slot = at[kept], slot[kept]
+    goes_on = np.zeros(len(words.keys) + LONGEST, bool)
+    goes_on[at] = True
+    length, going = np.full(len(at), 2), np.ones(len(at), bool)
+    for k in range(1, LONGEST - 1):
+        going &= goes_on[at + k]
+        length += going
+    found = Suffixes(words.keys, at, length, np.full(len(at), 2), np.isin(slot, filters.large))
+    for n, level in enumerate(heavy, 2):
         rows = np.flatnonzero((found.prefix == n) & (found.length >= n))
         found.prefix[rows[level.hold(found.words(rows, n))]] += 1
     return found
 
 
-def _step_suffixes(batches: Iterator[pa.RecordBatch], seed: int, frequent: np.ndarray, heavy: list[Heavy]) -> Iterator[Suffixes]:
+def _find_pairs(docs: DataFrame, seed: int, frequent: np.ndarray, total: int, least: int, most: int) -> Filters:
+    """Count neighbouring words by slot. Slots are so many that pairs that only share a slot rarely seem frequent."""
+    filters = Filters(frequent, slots=min(max(1 << (4 * total // least).bit_length(), PAIR_SLOTS[0]), PAIR_SLOTS[1]))
+    block = min(filters.slots, BLOCK_SLOTS)
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _step_words(batches, seed):
+            slots, counts = np.unique(shared.value.neighbours(words)[1], return_counts=True)
+            names, at = np.unique(slots // block, return_index=True)
+            ends = np.append(at[1:], len(slots))
+            parts = [[values[a:b].tobytes() for a, b in zip(at, ends)] for values in ((slots % block).astype(np.uint32), counts.astype(np.uint32))]
+            yield pa.RecordBatch.from_arrays([pa.array(names), *(pa.array(p, pa.binary()) for p in parts)], ["block", "slots", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        sums = np.zeros(block, np.int64)
+        for slots, counts in zip(table["slots"], table["counts"]):
+            sums[np.frombuffer(slots.as_py(), np.uint32)] += np.frombuffer(counts.as_py(), np.uint32)
+        return pa.table({"block": table["block"][:1], "pairs": pa.array([np.packbits(sums >= least).tobytes()], pa.binary()),
+                         "large": pa.array([np.flatnonzero(sums > most)], pa.list_(pa.int64()))})
+
+    counts = docs.mapInArrow(count, "block bigint, slots binary, counts binary")
+    found = counts.groupBy("block").applyInArrow(add, "block bigint, pairs binary, large array<bigint>").toArrow().to_pylist()
+    pairs = np.zeros(filters.slots // 8, np.uint8)
+    for row in found:
+        pairs[row["block"] * block // 8:(row["block"] + 1) * block // 8] = np.frombuffer(row["pairs"], np.uint8)
+    large = [row["block"] * block + slot for row in found for slot in row["large"]]
+    return Filters(frequent, pairs, np.array(large, np.int64), filters.slots)
+
+
+def _step_words(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[PieceWords]:
     for batch in batches:
         for part, data, offsets in steps(batch, "text"):
-            yield find_suffixes(find_piece_words(data, offsets, _languages(part), seed), frequent, heavy)
+            yield find_piece_words(data, offsets, _languages(part), seed)
 
 
 def _lists(words: np.ndarray) -> pa.Array:
@@ -188,11 +242,12 @@ def _lists(words: np.ndarray) -> pa.Array:
 
 def _heavy_prefixes(docs: DataFrame, seed: int, shared: Broadcast, heavy: list[Heavy], most: int) -> pa.Table:
     """``keys, n`` of prefixes with more than ``most`` suffixes, one word longer than the longest in ``heavy``."""
-    size = len(heavy) + 1
+    size = len(heavy) + 2
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in _step_suffixes(batches, seed, shared.value, heavy):
-            rows = np.flatnonzero((found.prefix == size) & (found.length >= size))
+        for words in _step_words(batches, seed):
+            found = find_suffixes(words, shared.value, heavy)
+            rows = np.flatnonzero((found.prefix == size) & (found.length >= size) & found.large)
             codes = pd.factorize(found.keys)[0]
             node = codes[found.first[rows]]
             for k in range(1, size):
@@ -232,23 +287,25 @@ def count_phrases(docs: DataFrame, words: DataFrame, seed: int, least: int) -> D
     """``keys, n`` of all phrases of up to five words that occur ``least`` times; ``keys`` are the words' numbers."""
     spark = docs.sparkSession
     common = words.where(F.col("n") >= least)
-    slots = common.select(F.col("key").bitwiseAND(FILTER_SIZE - 1).alias("slot")).distinct().toArrow()["slot"].to_numpy()
-    frequent = np.zeros(FILTER_SIZE, bool)
+    slots = common.select(F.col("key").bitwiseAND(WORD_SLOTS - 1).alias("slot")).distinct().toArrow()["slot"].to_numpy()
+    frequent = np.zeros(WORD_SLOTS, bool)
     frequent[slots] = True
-    shared = spark.sparkContext.broadcast(frequent)
+    total = common.agg(F.sum("n")).first()[0] or 0
     most = max(PREFIX_SUFFIXES, least)  # so that all prefixes that are made longer are frequent
-    own = words.where(F.col("n") > most).select("key").toArrow()["key"].to_numpy().view(np.uint64)
-    heavy, known = [Heavy.of(own.reshape(-1, 1))], []
-    while len(heavy[-1].hashes) and len(heavy) < LONGEST:
+    filters = _find_pairs(docs, seed, frequent, total, least, most)
+    shared = spark.sparkContext.broadcast(filters)
+    heavy, known = [], []
+    while len(heavy) < LONGEST - 1 and len(heavy[-1].hashes if heavy else filters.large):
         found = _heavy_prefixes(docs, seed, shared, heavy, most)
         known.append(found)
-        heavy.append(Heavy.of(np.array(found["keys"].to_pylist(), np.int64).view(np.uint64).reshape(-1, len(heavy) + 1)))
-    groups = -(-(common.agg(F.sum("n")).first()[0] or 1) // GROUP_SUFFIXES)
+        heavy.append(Heavy.of(np.array(found["keys"].to_pylist(), np.int64).view(np.uint64).reshape(-1, len(heavy) + 2)))
+    groups = total // GROUP_SUFFIXES + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in _step_suffixes(batches, seed, shared.value, heavy):
+        for words in _step_words(batches, seed):
+            found = find_suffixes(words, shared.value, heavy)
             group = np.full(len(found.first), -1)
-            for n in range(1, LONGEST + 1):
+            for n in range(2, LONGEST + 1):
                 rows = np.flatnonzero((found.prefix == n) & (found.length >= n))
                 group[rows] = prefix_hashes(found.words(rows, n)) % np.uint64(groups)
             rows = np.flatnonzero(group >= 0)
