@@ -2,18 +2,27 @@
 
 Season files come from many years and places: columns were added and left
 out over time, and some files are semicolon-separated or in a Windows code
-page. Each file is read whole (a season of one division is small), so its own
-header can name the fields of its lines and every line keeps its number. All
-steps are Spark expressions; files are spread over the tasks by their size.
+page. A task reads one file after another (a season of one division is small)
+with Python's ``csv`` reader, so a file's own header names the fields of its
+lines, every line keeps its number, and a quoted value may hold delimiters,
+doubled quotes and line breaks. Types are given by Spark expressions. Files are
+spread over the tasks by their size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import csv
+import io
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from homefield.session import file_system
+from homefield.session import file_system, state_path
+from homefield.sources.exports import export_csv
 from homefield.sources.tables import MATCH_LINE_SCHEMA
 
 #: Header names (in lower case) of the fields that are not simply named alike.
@@ -24,37 +33,88 @@ HEADERS = {
     "b365_over25": "b365>2.5", "b365_under25": "b365<2.5",
 }
 DELIMITERS = [",", ";", "\t"]
-#: Most columns that a file may have; ``read_match_csvs`` fails on a wider header.
-MAX_COLUMNS = 250
+#: Without these columns a file holds no matches, and ``read_match_csv_tree`` skips it.
+REQUIRED = ["date_text", "home_team", "away_team", "fthg", "ftag", "ftr"]
+#: What ``read_match_csv_tree`` returns of each line.
+TREE_COLUMNS = ["source_file", "div", "date_text", "time_text", "home_team", "away_team", "fthg", "ftag", "ftr", "b365h", "b365d", "b365a"]
+_FIELDS = [f for f in MATCH_LINE_SCHEMA.fields if f.name not in ("source_file", "line_no", "loaded_at")]
 #: The bytes that Windows-1252 and ISO 8859-1 read differently.
 WINDOWS_BYTES = bytes(b for b in range(0x80, 0xA0) if b not in (0x81, 0x8D, 0x8F, 0x90, 0x9D))
+#: Lines that a task passes on at once.
+LINES_PER_BATCH = 20_000
 
 
-def decode(content: Column) -> Column:
+def decode(content: bytes) -> str:
     """Text of a file: UTF-8 (with or without a byte order mark) if valid, else Windows-1252."""
-    utf8 = content.cast("string")
-    latin = F.translate(F.decode(content, "iso-8859-1"), WINDOWS_BYTES.decode("latin-1"), WINDOWS_BYTES.decode("cp1252"))
-    return F.regexp_replace(F.when(F.is_valid_utf8(utf8), utf8).otherwise(latin), r"^\x{FEFF}", "")
+    try:
+        return content.decode("utf-8-sig")
+    except UnicodeDecodeError:
+        return content.decode("latin-1").translate(str.maketrans(WINDOWS_BYTES.decode("latin-1"), WINDOWS_BYTES.decode("cp1252")))
+
+
+def parse_file(content: bytes) -> tuple[list[str], Iterator[tuple[int, list[str]]]]:
+    """A file's header names in lower case, and its records with the number of each one's first line.
+
+    The delimiter is the one that occurs most often in the first line; ties go to the comma.
+    """
+    text = decode(content)
+    first = text.splitlines()[0] if text else ""
+    csv.field_size_limit(len(text) + 1)
+    reader = csv.reader(io.StringIO(text, newline=""), delimiter=max(DELIMITERS, key=first.count))
+    header = [name.strip().lower() for name in next(reader, [])]
+
+    def records() -> Iterator[tuple[int, list[str]]]:
+        line = reader.line_num + 1
+        for record in reader:
+            if record:
+                yield line, record
+            line = reader.line_num + 1
+
+    return header, records()
+
+
+def _places(header: list[str]) -> dict[str, int]:
+    """Where a file has each field of a match line."""
+    found = {}
+    for field in _FIELDS:
+        names = [n for n in (HEADERS.get(field.name, field.name), field.name) if n in header]
+        if names:
+            found[field.name] = header.index(names[0])
+    return found
+
+
+def _files(spark: SparkSession, root: str) -> DataFrame:
+    """``source_file, loaded_at, content`` of every ``*.csv`` file below ``root``."""
+    fs, base = file_system(spark, root)
+    prefix = fs.makeQualified(base).toUri().getPath().rstrip("/") + "/"
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", "*.[cC][sS][vV]").load(root))
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return files.select(F.substring_index(path, prefix, -1).alias("source_file"), F.col("modificationTime").alias("loaded_at"), "content")
 
 
-def delimiter_of(header: Column) -> Column:
-    """The delimiter that occurs most often in a header line; ties go to the comma."""
-    counts = [F.struct(F.regexp_count(header, F.lit(d)).alias("n"), F.lit(-i).alias("order"), F.lit(d).alias("d"))
-              for i, d in enumerate(DELIMITERS)]
-    return F.greatest(*counts)["d"]
+def _lines(files: DataFrame, required: list[str]) -> DataFrame:
+    """The records of the files that have all required columns, in the schema of ``match_results``."""
+    schema = pa.schema([("source_file", pa.string()), ("line_no", pa.int32()), ("loaded_at", pa.timestamp("us", "UTC")),
+                        *((f.name, pa.string()) for f in _FIELDS)])
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, loaded, content in zip(*(batch.column(c) for c in ("source_file", "loaded_at", "content"))):
+                header, records = parse_file(content.as_py())
+                places = _places(header)
+                if any(c not in places for c in required):
+                    continue
+                while part := list(islice(records, LINES_PER_BATCH)):
+                    columns = [[r[at] if at < len(r) and r[at] else None for _, r in part] if at is not None else [None] * len(part)
+                               for at in (places.get(f.name) for f in _FIELDS)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([name.as_py()] * len(part)), pa.array([n for n, _ in part], pa.int32()),
+                         pa.array([loaded.as_py()] * len(part), schema.field("loaded_at").type), *(pa.array(c, pa.string()) for c in columns)], schema=schema)
 
-def fields_of(line: Column, delimiter: Column) -> Column:
-    """Fields of one CSV line as an array, quoted fields unwrapped and empty ones null."""
-    columns = [f"c{i}" for i in range(MAX_COLUMNS)]
-    schema = ", ".join(f"{c} STRING" for c in columns)
-    parsed = F.lit(None)
-    for d in DELIMITERS:
-        # the line is parsed once, as the only element of an array, and then read column by column
-        row = F.array(F.from_csv(line, schema, {"sep": d}))
-        parsed = F.when(delimiter == d, F.transform(row, lambda r: F.array(*[r[c] for c in columns]))[0]
-                        ).otherwise(parsed)
-    return parsed
+    texts = files.mapInArrow(read, "source_file string, line_no int, loaded_at timestamp, " + ", ".join(f"`{f.name}` string" for f in _FIELDS))
+    typed = [F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).try_cast("double").cast(f.dataType).alias(f.name) for f in _FIELDS]
+    return texts.select("source_file", "line_no", "loaded_at", *typed)
 
 
 def read_match_csvs(spark: SparkSession, root: str) -> DataFrame:
@@ -64,36 +124,32 @@ def read_match_csvs(spark: SparkSession, root: str) -> DataFrame:
     file (2: first data line) and ``loaded_at`` the file's modification time.
     Columns are found by header name, in any order and case; unknown ones are
     left out, missing ones are null, and so is text in a number column. Files
-    without any line are skipped. A quoted field may not contain a line break.
+    without any line are skipped.
     """
-    fs, base = file_system(spark, root)
-    prefix = fs.makeQualified(base).toUri().getPath().rstrip("/") + "/"
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-             .option("pathGlobFilter", "*.[cC][sS][vV]").load(root))
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    text = files.select(F.substring_index(path, prefix, -1).alias("source_file"),
-                        F.col("modificationTime").alias("loaded_at"),
-                        F.split(decode(F.col("content")), "\r\n|\n|\r").alias("lines"))
-    text = text.withColumn("delimiter", delimiter_of(F.col("lines")[0]))
-
-    # where each file has each field: its place in the header, 0 if it is not there
-    fields = [f for f in MATCH_LINE_SCHEMA.fields if f.name not in ("source_file", "line_no", "loaded_at")]
-    wide = F.regexp_count(F.col("lines")[0], F.col("delimiter")) >= MAX_COLUMNS
-    header = F.when(wide, F.raise_error(F.concat(F.lit("too many columns: "), F.col("source_file")))
-                    ).otherwise(F.col("lines")[0])
-    text = text.withColumn("names", F.transform(fields_of(header, F.col("delimiter")), lambda h: F.lower(F.trim(h))))
-    wanted = F.array(*[F.lit(HEADERS.get(f.name, f.name)) for f in fields])
-    text = text.withColumn("places", F.transform(wanted, lambda h: F.array_position("names", h).cast("int")))
-
-    lines = text.select("source_file", "loaded_at", "delimiter", "places", F.posexplode("lines").alias("at", "line"))
-    lines = lines.filter((F.col("at") > 0) & (F.col("line") != "")).withColumn(
-        "values", fields_of(F.col("line"), F.col("delimiter")))
-
-    def value(i: int, field: T.StructField) -> Column:
-        place = F.col("places")[i]
-        raw = F.when(place > 0, F.get("values", place - 1))
-        number = not isinstance(field.dataType, T.StringType)
-        return (raw.try_cast("double").cast(field.dataType) if number else raw).alias(field.name)
-
-    return lines.select("source_file", (F.col("at") + 1).alias("line_no"), "loaded_at",
-                        *[value(i, f) for i, f in enumerate(fields)])
+    return _lines(_files(spark, root), [])
+
+
+def skipped_match_csvs(spark: SparkSession, root: str) -> DataFrame:
+    """``source_file, missing_columns`` of the files below ``root`` that hold no matches; files of no bytes are never listed."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            missing = [[c for c in REQUIRED if c not in _places(parse_file(content.as_py())[0])] for content in batch.column("content")]
+            yield pa.RecordBatch.from_arrays([batch.column("source_file"), pa.array(missing, pa.list_(pa.string()))], ["source_file", "missing_columns"])
+
+    return _files(spark, root).mapInArrow(check, "source_file string, missing_columns array<string>").filter(F.size("missing_columns") > 0)
+
+
+def read_match_csv_tree(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Main columns of all match lines in the CSV files below ``root``, with a report of the files skipped.
+
+    Spaces around text go, and empty text is null; lines without any value are left out. The report goes to the new
+    folder ``folder`` as CSV, by default one below the session's shared storage: each skipped file with the required
+    columns that it lacks.
+    """
+    report = skipped_match_csvs(spark, root).withColumn("missing_columns", F.array_join("missing_columns", ","))
+    export_csv(report, folder or state_path(spark, "skipped-match-files"))
+    lines = _lines(_files(spark, root), REQUIRED)
+    values = [F.nullif(F.trim(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in _FIELDS]
+    filled = F.coalesce(*[F.col(f.name).cast("string") for f in _FIELDS]).isNotNull()
+    return lines.select("source_file", *values).filter(filled).select(*TREE_COLUMNS)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+
 from compare import compare_frames, data_dir
-from homefield.sources.csv_files import HEADERS, read_match_csvs
+from homefield.sources.csv_files import HEADERS, read_match_csv_tree, read_match_csvs, skipped_match_csvs
 from homefield.sources.match_files import MATCH_COLUMNS, build_match_table, read_match_lines
 
 
@@ -42,3 +44,28 @@ def test_odd_files(spark, tmp_path):
         ("X/a+b 100%.csv", 2, "K;1", "Münster", 2, None),
         ("X/a+b 100%.csv", 4, None, None, None, None),
         ("X/a+b 100%.csv", 5, "K", "?", None, None)]
+
+
+def test_values_with_quotes_delimiters_and_line_breaks(spark, tmp_path):
+    # made-up team names with every character that a CSV file has to quote
+    names = ['FC "Nord"', "A;B, C", "two\nlines", "two\r\nlines", '"', "5\" x", "  Süd  ", "\t", ""]
+    (tmp_path / "tree" / "X").mkdir(parents=True)
+    header = ["date_text", "HomeTeam", "away_team", "fthg", "ftag", "ftr", "note"]
+    for i, (sep, encoding, end) in enumerate([(",", "utf-8", "\n"), (";", "utf-8-sig", "\r\n"), (";", "cp1252", "\n"), ("\t", "cp1252", "\r")]):
+        with open(tmp_path / "tree" / "X" / f"{i}.csv", "w", newline="", encoding=encoding) as file:
+            rows = csv.writer(file, delimiter=sep, lineterminator=end)
+            order = header if i % 2 else header[::-1]
+            rows.writerow(order)
+            for n, name in enumerate(names):
+                row = dict(zip(header, ["01/08/2020", name, "Gäste", n, 0, "H", "x"]))
+                rows.writerow([row[c] for c in order])
+            rows.writerow([None] * len(order))
+    (tmp_path / "tree" / "teams.csv").write_text("home_team,fthg,ftag\nA,1,2\n")
+    (tmp_path / "tree" / "empty.csv").write_text("")
+    root, report = str(tmp_path / "tree"), str(tmp_path / "report")
+    found = read_match_csv_tree(spark, root, report).collect()
+    want = [(f"X/{i}.csv", n, name.strip(" ") or None, "Gäste") for i in range(4) for n, name in enumerate(names)]
+    assert sorted((r.source_file, r.fthg, r.home_team, r.away_team) for r in found) == want
+    skipped = {r.source_file: r.missing_columns for r in skipped_match_csvs(spark, root).collect()}
+    assert skipped == {"teams.csv": ["date_text", "away_team", "ftr"]}
+    assert {r.source_file for r in spark.read.csv(report, header=True).collect()} == set(skipped)
