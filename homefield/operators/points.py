@@ -11,6 +11,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homefield.functions.names import norm
 from homefield.sources.match_files import MATCH_KEY
 
 
@@ -20,6 +21,7 @@ def scope_matches(matches: DataFrame, leagues: list[str] | None = None, excluded
     """Matches of some leagues, seasons, dates (both ends included) or of one team, home or away.
 
     Conditions left out don't restrict; an empty list of leagues keeps none.
+    The team may be spelled in any way that normalises to its name.
     """
     if leagues is not None:
         matches = matches.filter(F.col("league").isin(leagues))
@@ -30,7 +32,8 @@ def scope_matches(matches: DataFrame, leagues: list[str] | None = None, excluded
     if last_date is not None:
         matches = matches.filter(F.col("match_date") <= F.lit(last_date))
     if team is not None:
-        matches = matches.filter((F.col("home_team") == team) | (F.col("away_team") == team))
+        name = matches.sparkSession.range(1).select(norm(F.lit(team)).alias("name")).first().name
+        matches = matches.filter((F.col("home_team") == name) | (F.col("away_team") == name))
     return matches
 
 

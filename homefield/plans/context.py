@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homefield.session import file_system, materialize
 from homefield.sources.match_files import load_match_table
-from homefield.sources.tables import read_table, table_path
+from homefield.sources.tables import SCHEMAS, read_table, table_path
 
 _MATCHES: dict[tuple, DataFrame] = {}
 
 
-def _stamp(spark: SparkSession, root: str) -> tuple:
-    """When the match lines last changed, and their size; a folder counts with its files."""
-    fs, path = file_system(spark, table_path(root, "match_results"))
+def _stamp(spark: SparkSession, root: str, name: str = "match_results") -> tuple:
+    """When a feed last changed, and its size; a folder counts with its files."""
+    fs, path = file_system(spark, table_path(root, name))
     if not fs.exists(path):
         return ()
     files = [fs.getFileStatus(path), *fs.listStatus(path)]
@@ -42,9 +42,11 @@ def derived(spark: SparkSession, root: str, name: str, build) -> DataFrame:
     """A table derived from the feeds of ``root``, built once per session.
 
     ``build()`` returns the DataFrame; it is written below the shared
-    checkpoint folder (when configured) and the written table is reused.
+    checkpoint folder (when configured) and the written table is reused
+    until any feed of ``root`` changes.
     """
-    key = (id(spark.sparkContext), spark.sparkContext.applicationId, root, _stamp(spark, root), name)
+    stamps = tuple(_stamp(spark, root, feed) for feed in SCHEMAS)
+    key = (id(spark.sparkContext), spark.sparkContext.applicationId, root, stamps, name)
     if key not in _DERIVED:
         _DERIVED[key] = materialize(build(), name)
     return _DERIVED[key]

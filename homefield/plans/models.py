@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homefield.functions.stats import Z95
-from homefield.operators import binning, elo, features, outcome, regression, selection, similarity, smoothing
+from homefield.operators import binning, elo, features, outcome, regression, similarity, smoothing
 from homefield.operators import form as form_ops
 from homefield.operators import odds as odds_ops
 from homefield.operators.points import with_points
@@ -19,18 +19,18 @@ from homefield.sources.exports import export_csv
 from homefield.sources.match_files import MATCH_KEY
 
 
-def _ratings(spark: SparkSession, root: str) -> DataFrame:
+def rated_matches(spark: SparkSession, root: str) -> DataFrame:
     return derived(spark, root, "elo_ratings", lambda: elo.elo_ratings(matches(spark, root)))
 
 
 def match_features(spark: SparkSession, root: str) -> DataFrame:
     return derived(spark, root, "match_features",
-                   lambda: features.match_features(matches(spark, root), _ratings(spark, root)))
+                   lambda: features.match_features(matches(spark, root), rated_matches(spark, root)))
 
 
 def fixture_features(spark: SparkSession, root: str) -> DataFrame:
     fixtures = features.resolve_fixtures(feed(spark, root, "fixtures"), None)
-    return features.fixture_features(matches(spark, root), fixtures, _ratings(spark, root))
+    return features.fixture_features(matches(spark, root), fixtures, rated_matches(spark, root))
 
 
 def screen_features(spark: SparkSession, root: str) -> DataFrame:
@@ -218,10 +218,3 @@ def cohort_vs_league(spark: SparkSession, root: str, cohort: DataFrame | None =
 def attach_market_values(spark: SparkSession, root: str) -> DataFrame:
     """Squad values of both teams (exact or most similar name) and their difference, per match."""
     return similarity.attach_market_values(matches(spark, root), crowd_plans.load_market_values(spark, root))
-
-
-def compare_feature_sets(spark: SparkSession, root: str) -> DataFrame:
-    """Shuffled five-fold logit metrics of seven pre-match feature sets, each on its own complete rows."""
-    rows = derived(spark, root, "factor_rows", lambda: selection.factor_rows(
-        matches(spark, root), crowd_plans.load_team_ratings(spark, root)))
-    return selection.compare_feature_sets(rows)

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import math
+import zlib
 
 import numpy as np
 import pandas as pd
 
 from compare import data_dir
-from homefield.operators.selection import FEATURE_SETS, hashed_fold
-from homefield.plans import crowds, models
-from homefield.plans.context import matches
-from homefield.operators import selection
+from homefield.plans import drivers
+
+SETS = {
+    "market": "p_home", "market_rest": "p_home,rest_diff", "market_form": "p_home,form_diff", "market_rating": "p_home,spi_diff",
+    "market_points": "p_home,x_delta", "all": "p_home,x_delta,rest_diff,spi_diff,form_diff,rank_diff",
+    "no_odds": "rest_diff,spi_diff,form_diff,rank_diff",
+}
 
 
 def _newton(x, y):
@@ -34,12 +38,15 @@ def _auc(y, p):
 
 def test_compare_feature_sets_matches_numpy(spark):
     root = data_dir("sf0.01")
-    rows = selection.factor_rows(matches(spark, root), crowds.load_team_ratings(spark, root))
-    pdf = rows.withColumn("fold", hashed_fold(5)).toPandas()
-    got = models.compare_feature_sets(spark, root).toPandas().set_index("feature_set")
-    assert list(sorted(got.index)) == sorted(label for label, _ in FEATURE_SETS)
-    for label, feats in FEATURE_SETS:
-        d = pdf.dropna(subset=feats)
+    pdf = drivers.match_factor_table(spark, root).toPandas()
+    pdf["fold"] = [zlib.crc32(f"{r.league}|{r.season_start}|{r.match_date:%Y-%m-%d}|{r.home_team}|{r.away_team}".encode()) % 5
+                   for r in pdf.itertuples()]
+    pdf["y"] = (pdf["delta"] == 3).astype(float)
+    got = drivers.compare_feature_sets(spark, root).toPandas().set_index("feature_set")
+    assert sorted(got.index) == sorted(SETS)
+    for label, features in SETS.items():
+        feats = features.split(",")
+        d = pdf.dropna(subset=["p_home", *feats])
         aucs, losses, briers = [], [], []
         for f in range(5):
             tr, te = d[d["fold"] != f], d[d["fold"] == f]
@@ -55,7 +62,7 @@ def test_compare_feature_sets_matches_numpy(spark):
             briers.append(np.mean((y - p) ** 2))
         row = got.loc[label]
         assert row.n == len(d)
-        assert row.features == ", ".join(feats)
+        assert row.features == features
         assert math.isclose(row.log_loss, np.mean(losses), rel_tol=1e-7)
         assert math.isclose(row.brier, np.mean(briers), rel_tol=1e-7)
         assert math.isclose(row.auc, np.mean(aucs), rel_tol=1e-7)

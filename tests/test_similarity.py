@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import difflib
+import random
 
 import pandas as pd
 
 from compare import data_dir
-from homefield.operators.similarity import similar_names
+from homefield.operators.similarity import candidate_names, similar_names
 from homefield.plans import crowds, models
 
 # made-up club names for the test, with near-misses, a tie and repeated letters
@@ -50,3 +51,20 @@ def test_attach_market_values_on_feeds(spark):
     for r in got.itertuples(index=False):
         for team, v in ((r.home_team, r.home_value), (r.away_team, r.away_value)):
             assert (pd.isna(v) and want[team] is None) or v == want[team]
+
+
+def test_no_pair_is_lost_and_few_are_scored(spark):
+    # made-up names: random syllables, each also with up to three changed letters
+    rng = random.Random(11)
+    parts = ["ba", "né", "lor", "mi", "sta", "dt", " ", "fc ", " united", "o", "x"]
+    names = sorted({"".join(rng.choice(parts) for _ in range(rng.randint(1, 9))).strip() for _ in range(700)} - {""})
+    near = {"".join(c if rng.random() > 0.08 else rng.choice("abx") for c in name) for name in names[::3]} | {"a", "ab", "abc"}
+    queries, dictionary = sorted(near), names[:500] + ["a", "ac", "abd"]
+    q = spark.createDataFrame([(n,) for n in queries], "name string")
+    d = spark.createDataFrame([(n,) for n in dictionary], "name string")
+    for cutoff in (0.86, 0.7):
+        want = {(a, b) for a in queries for b in dictionary if difflib.SequenceMatcher(None, b, a).ratio() >= cutoff}
+        found = {(r.name, r.match) for r in candidate_names(q, d, cutoff).collect()}
+        assert want <= found and len(want) > 50
+        if cutoff == 0.86:  # few, although all names consist of eleven syllables
+            assert len(found) < len(queries) * len(dictionary) / 8
