@@ -273,6 +273,37 @@ def test_walk_forward_beats_class_shares(spark):
     assert math.isclose(got.loc["mean", "log_loss"], folds["log_loss"].mean(), rel_tol=1e-12)
 
 
+def _held_out_sigmoids(x: np.ndarray, y: np.ndarray, test: np.ndarray) -> np.ndarray:
+    """Probabilities by a sigmoid per class on the held-out scores of three stratified folds, averaged."""
+    fold = np.empty(len(y), int)
+    for c in range(3):
+        fold[y == c] = np.arange((y == c).sum()) % 3
+    total = np.zeros((len(test), 3))
+    for f in range(3):
+        theta = _balanced_softmax(x[fold != f], y[fold != f])
+        p = np.empty((len(test), 3))
+        for c in range(3):
+            def design(rows, c=c):
+                return np.column_stack([np.ones(len(rows)), rows @ theta[c, 1:] + theta[c, 0]])
+            beta, _ = _newton_logit(design(x[fold == f]), (y[fold == f] == c).astype(float))
+            p[:, c] = 1 / (1 + np.exp(-design(test) @ beta))
+        total += p / p.sum(axis=1, keepdims=True)
+    return total / 3
+
+
+def test_walk_forward_is_near_held_out_sigmoids(spark):
+    root = data_dir("sf0.001")
+    rows = models.match_features(spark, root).join(form.time_series_folds(spark, root), KEY).toPandas().sort_values("position")
+    x, y, losses = rows[FEATURES].to_numpy(float), rows["label"].to_numpy(int), []
+    for k in range(1, 6):
+        test = (rows["test_fold"] == k).to_numpy()
+        start = int(np.flatnonzero(test)[0])
+        p = _held_out_sigmoids(x[:start], y[:start], x[test])
+        losses.append(-np.log(p[np.arange(test.sum()), y[test]]).mean())
+    got = models.walk_forward_metrics(spark, root).toPandas().set_index("fold")
+    assert got.loc["mean", "log_loss"] <= np.mean(losses) + 0.02
+
+
 def test_permutation_importance_rises_for_market_prices(spark):
     got = models.permutation_importance(spark, data_dir("sf0.001")).toPandas().set_index("feature")
     assert set(got.index) == set(FEATURES)
