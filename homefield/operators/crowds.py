@@ -9,12 +9,12 @@ bounded by one ground's fixture list.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from homefield.functions.stats import Z95, clip
 from homefield.operators.binning import fixed_bin, with_quantile_bins
@@ -197,37 +197,42 @@ def approx_attendance_quantiles(attendance: DataFrame, probs=(0.1, 0.25, 0.5, 0.
 
 
 # ------------------------------------------------------------- bootstrap
-def _bootstrap_fn(replicates: int, seed: int, alpha: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = pdf["key"].iloc[0]
-        values = pdf["v"].to_numpy(dtype=float)
-        counts = pdf["c"].to_numpy(dtype=np.int64)
-        n = int(counts.sum())
-        rng = np.random.default_rng([seed, zlib.crc32(str(key).encode())])
-        draws = rng.multinomial(n, counts / n, size=replicates)
-        means = draws @ values / n
-        lo, hi = np.percentile(means, [100 * alpha / 2, 100 * (1 - alpha / 2)])
-        return pd.DataFrame({"key": [key], "n": [n], "mean": [float(values @ counts / n)],
-                             "ci_low": [float(lo)], "ci_high": [float(hi)]})
-    return run
+def replicate_means(df: DataFrame, value: str, key: str, replicates: int, seed: int) -> DataFrame:
+    """``key, replicate, mean``: means of ``value`` per group, each over its rows drawn anew.
+
+    In a replicate, a row counts as often as a Poisson number of mean 1 says. Equal rows are counted first, as ``c`` of
+    them together count a Poisson number of mean ``c``. Each value's numbers come from its own seed, and tasks add up what
+    they hold, so groups of any size and with any number of different values are spread over tasks.
+    """
+    counts = df.groupBy(F.col(key).alias("key"), F.col(value).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    kind = df.schema[key].dataType.simpleString()
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[object, np.ndarray] = {}
+        for batch in batches:
+            for group, v, c in batch.itertuples(index=False):
+                own = np.random.default_rng([seed, zlib.crc32(str(group).encode()), zlib.crc32(np.float64(v).tobytes())]).poisson(c, replicates)
+                total = sums.setdefault(group, np.zeros((2, replicates)))
+                total[0] += own
+                total[1] += own * v
+        for group, (n, total) in sums.items():
+            yield pd.DataFrame({"key": group, "replicate": np.arange(replicates), "n": n, "total": total})
+
+    drawn = counts.mapInPandas(draw, f"key {kind}, replicate int, n double, total double")
+    return drawn.groupBy("key", "replicate").agg(F.try_divide(F.sum("total"), F.sum("n")).alias("mean"))
+
+
+def _interval(value: str, alpha: float) -> list[Column]:
+    """Percentile interval over the replicates."""
+    return [F.percentile(value, F.lit(q)).alias(name) for name, q in (("ci_low", alpha / 2), ("ci_high", 1 - alpha / 2))]
 
 
 def bootstrap_mean_ci(df: DataFrame, value: str, key: str, replicates: int = 2000, seed: int = 7,
                       alpha: float = 0.05) -> DataFrame:
-    """Percentile bootstrap interval of the mean of ``value`` per group ``key``.
-
-    Resampling n rows with replacement only changes how often each distinct
-    value is drawn, so replicates are multinomial draws over the group's
-    value histogram. Spark reduces the rows to (group, value, count); each
-    group's histogram (a few rows for points-type values) is resampled with
-    NumPy in one task per group.
-    """
-    hist = df.groupBy(F.col(key).alias("key"), F.col(value).cast("double").alias("v")).agg(
-        F.count(F.lit(1)).alias("c"))
-    schema = T.StructType([T.StructField("key", df.schema[key].dataType), T.StructField("n", T.LongType()),
-                           T.StructField("mean", T.DoubleType()), T.StructField("ci_low", T.DoubleType()),
-                           T.StructField("ci_high", T.DoubleType())])
-    return hist.groupBy("key").applyInPandas(_bootstrap_fn(replicates, seed, alpha), schema)
+    """``key, n, mean, ci_low, ci_high``: percentile bootstrap interval of the mean of ``value`` per group ``key``."""
+    rows = df.filter(F.col(key).isNotNull() & F.col(value).isNotNull())
+    exact = rows.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"))
+    return exact.join(replicate_means(rows, value, key, replicates, seed).groupBy("key").agg(*_interval("mean", alpha)), "key")
 
 
 def bootstrap_attendance_ci(crowd: DataFrame, q: int = 5, replicates: int = 2000) -> DataFrame:
@@ -237,42 +242,17 @@ def bootstrap_attendance_ci(crowd: DataFrame, q: int = 5, replicates: int = 2000
     return out.select(F.col("key").alias("bin"), "n", F.col("mean").alias("mean_delta"), "ci_low", "ci_high")
 
 
-def _diff_fn(replicates: int, seed: int, alpha: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        rng = np.random.default_rng(seed)
-        out = {}
-        for g in ("a", "b"):
-            part = pdf[pdf["g"] == g]
-            values = part["v"].to_numpy(dtype=float)
-            counts = part["c"].to_numpy(dtype=np.int64)
-            n = int(counts.sum())
-            if n == 0:
-                out[g] = (0, None, None)
-                continue
-            draws = rng.multinomial(n, counts / n, size=replicates) @ values / n
-            out[g] = (n, float(values @ counts / n), draws)
-        (na, ma, da), (nb, mb, db) = out["a"], out["b"]
-        if na == 0 or nb == 0:
-            return pd.DataFrame({"n_a": [na], "n_b": [nb], "diff": [None], "ci_low": [None], "ci_high": [None]})
-        lo, hi = np.percentile(db - da, [100 * alpha / 2, 100 * (1 - alpha / 2)])
-        return pd.DataFrame({"n_a": [na], "n_b": [nb], "diff": [mb - ma], "ci_low": [float(lo)], "ci_high": [float(hi)]})
-    return run
-
-
 def bootstrap_occupancy_diff(crowd: DataFrame, empty: float = 0.10, full: float = 0.95,
                              replicates: int = 2000, seed: int = 11, alpha: float = 0.05) -> DataFrame:
     """mean(delta | occupancy >= full) - mean(delta | occupancy <= empty), bootstrapped per group."""
-    t = with_points(crowd).filter(F.col("occupancy").isNotNull())
     g = F.when(F.col("occupancy") <= empty, "a").when(F.col("occupancy") >= full, "b")
-    hist = t.withColumn("g", g).filter(F.col("g").isNotNull()).groupBy("g", F.col("delta").cast("double").alias("v")
-                                                                       ).agg(F.count(F.lit(1)).alias("c"))
-    schema = "n_a long, n_b long, diff double, ci_low double, ci_high double"
-    one = hist.withColumn("__all", F.lit(1))
-    spark = crowd.sparkSession
-    # an empty histogram still yields the one-row answer with null statistics
-    seed_row = spark.createDataFrame([(1, "a", 0.0, 0)], "__all int, g string, v double, c long")
-    return one.unionByName(seed_row.select("g", "v", "c", "__all")).groupBy("__all").applyInPandas(
-        _diff_fn(replicates, seed, alpha), schema)
+    rows = with_points(crowd).withColumn("g", g).filter(F.col("g").isNotNull())
+    means = replicate_means(rows, "delta", "g", replicates, seed)
+    gaps = means.groupBy("replicate").agg((F.max(F.when(F.col("key") == "b", F.col("mean"))) - F.max(F.when(F.col("key") == "a", F.col("mean")))).alias("gap"))
+    of_a, of_b = (F.when(F.col("g") == name, F.col("delta")) for name in "ab")
+    # both sides are one row, also without any match
+    exact = rows.agg(F.count(of_a).alias("n_a"), F.count(of_b).alias("n_b"), (F.avg(of_b) - F.avg(of_a)).alias("diff"))
+    return exact.crossJoin(F.broadcast(gaps.agg(*_interval("gap", alpha))))
 
 
 def merge_result_feeds(matches: DataFrame, attendance_raw: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -145,3 +145,17 @@ def test_moving_average_equals_a_centred_window(spark):
     got = moving_average(spark.createDataFrame(rows), ["g"], "x", "y").toPandas().sort_values(["g", "x"])
     want = rows.groupby("g").y.transform(lambda y: y.rolling(max(3, int(len(y) * 0.25)), center=True, min_periods=1).mean())
     np.testing.assert_allclose(got.smooth, want, atol=1e-12)
+
+
+def test_bootstrap_of_values_that_all_differ(spark):
+    values = np.random.default_rng(3).gamma(2.0, size=6000)
+    rows = spark.createDataFrame([(i % 2, float(v)) for i, v in enumerate(values)], "g int, v double").repartition(5)
+    found = {r.key: r for r in crowds.bootstrap_mean_ci(rows, "v", "g").collect()}
+    for g in (0, 1):
+        own = values[g::2]
+        se = own.std() / np.sqrt(len(own))
+        assert found[g].n == 3000 and abs(found[g].mean - own.mean()) < 1e-12
+        assert abs(found[g].ci_low - (own.mean() - 1.959964 * se)) < 0.3 * se
+        assert abs(found[g].ci_high - (own.mean() + 1.959964 * se)) < 0.3 * se
+    again = {r.key: r for r in crowds.bootstrap_mean_ci(rows.repartition(2), "v", "g").collect()}
+    assert all(abs(again[g].ci_low - found[g].ci_low) < 1e-9 for g in (0, 1))
