@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homefield.functions.names import venue_key
-from homefield.operators import advantage, drivers, effects, features, form, odds, points, projection, selection, standings
+from homefield.operators import advantage, drivers, effects, features, form, odds, points, projection, selection, standings, strength
 from homefield.operators import crowds as crowd_ops
 from homefield.operators import phases as phase_ops
 from homefield.plans import crowds, models, phases
@@ -85,6 +85,16 @@ def projected_final_table(spark: SparkSession, root: str) -> DataFrame:
     return projection.projected_final_table(matches(spark, root), features.resolve_fixtures(feed(spark, root, "fixtures"), None))
 
 
+def season_outcome_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Chances of the title, a top-two and a bottom-three place for every team of the running season."""
+    return projection.season_outcome_odds(matches(spark, root), features.resolve_fixtures(feed(spark, root, "fixtures"), None))
+
+
+def team_strength_model(spark: SparkSession, root: str) -> DataFrame:
+    """Attack and defence of every team, and the home effect on goals, per league season."""
+    return strength.team_strength_model(matches(spark, root))
+
+
 def referee_home_bias(spark: SparkSession, root: str) -> DataFrame:
     """Home advantage and punishment per referee; spellings are unified on their distinct values."""
     m = points.with_points(matches(spark, root)).select(
