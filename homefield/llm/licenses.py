@@ -1,14 +1,16 @@
-"""Licence scan with a positional index of rare licence words.
+"""Licence scan with a positional index of licence words.
 
 The index holds the words of licence notices with their positions. Document
-frequencies over the whole corpus tell which word of a notice's mandatory key
-phrase is rarest. In each text, an occurrence of that word proposes where the
-notice would start, and the key phrase must stand there word for word. So every
-key phrase is found, whatever the words around it. Everything is
-evaluated within a row, so no text is shuffled and a hot word stays cheap.
+frequencies over the whole corpus rank them. For each notice, a text is looked
+up by the two rarest words that it must hold, those of the notice's mandatory
+key phrase. Each occurrence of such a word proposes where the notice would
+start. Where the proposals of both words agree, the key phrase is compared word
+for word, so every key phrase is found, whatever the words around it. All this
+happens within a row, so no text is shuffled and a hot word stays cheap.
 
 Defined cases: a null or empty text has no words and no labels; repeated rows
-are scanned alone; other columns pass through untouched.
+are scanned alone; other columns pass through, but for those named like the
+result's own, which the result replaces.
 """
 
 from __future__ import annotations
@@ -46,6 +48,31 @@ NOTICES = (
      "creative commons attribution sharealike"),
     ("unlicense", "this is free and unencumbered software released into the public domain",
      "free and unencumbered software"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+     "this permission notice shall be included in all copies or substantial portions"),
+    ("apache-2", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis "
+     "without warranties or conditions of any kind either express or implied",
+     "software distributed under the license is distributed on an as is basis"),
+    ("bsd", "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+     "redistributions of source code must retain the above copyright notice"),
+    ("bsd", "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the "
+     "documentation and or other materials provided with the distribution",
+     "redistributions in binary form must reproduce the above copyright notice"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the "
+     "above copyright notice and this permission notice appear in all copies",
+     "distribute this software for any purpose with or without fee is hereby granted"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages "
+     "arising from the use of this software", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("agpl", "under the terms of the gnu affero general public license as published by the free software foundation",
+     "gnu affero general public license"),
+    ("epl-2", "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0",
+     "eclipse public license"),
+    ("boost", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying "
+     "documentation covered by this license", "person or organization obtaining a copy of the software and accompanying documentation"),
+    ("cc0", "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
+     "waived all copyright and related or neighboring rights"),
+    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license",
+     "creative commons attribution noncommercial"),
 )
 
 
@@ -55,7 +82,7 @@ def license_vocabulary() -> list[str]:
 
 
 def inverse_frequencies(words: DataFrame) -> dict[str, float]:
-    """Inverse document frequency of each licence word, from a column ``words`` over all documents.
+    """Inverse document frequency of each licence word, from a column ``words`` over all documents; 1 for a word in every document.
 
     The result has one entry per word of the notices, whatever the corpus size.
     """
@@ -64,27 +91,17 @@ def inverse_frequencies(words: DataFrame) -> dict[str, float]:
     counts = words.select(F.explode(F.array_append(known, F.lit(""))).alias("word")).groupBy("word").count().collect()
     seen = {row["word"]: row["count"] for row in counts}
     total = seen.get("", 0)
-    return {w: math.log((1 + total) / (1 + seen.get(w, 0))) for w in vocabulary}
+    return {w: 1 + math.log((1 + total) / (1 + seen.get(w, 0))) for w in vocabulary}
 
 
-def _postings(idf: dict[str, float], rows: list[tuple[str, str, str]]) -> list[dict]:
-    """Index entries: for each notice, the rarest word of its key phrase, with what must stand around it."""
-    out = []
-    for label, notice, phrase in rows:
-        at, key = notice[:notice.index(phrase)].count(" "), phrase.split()
-        word = max(key, key=idf.__getitem__)
-        out.append({"word": word, "offset": at + key.index(word), "label": label, "notice": notice.split(), "key_at": at, "key": key})
-    return out
-
-
-def _place(words: Column, hits: Column, post: dict) -> Column:
-    """Starts of a notice that the rarest word of its key phrase proposes and where that phrase stands."""
-    def holds(start: Column) -> Column:
-        key = F.slice(words, start + post["key_at"] + 1, len(post["key"])) == F.array(*map(F.lit, post["key"]))
-        return (start + post["key_at"] >= 0) & key
-
-    starts = F.transform(F.filter(hits, lambda h: h["word"] == post["word"]), lambda h: h["at"] - post["offset"])
-    return F.filter(starts, holds)
+def _proposed_starts(hits: Column, places: list[tuple[str, int]]) -> Column:
+    """Each notice's number with the start that an occurrence of its word proposes; ``places`` tells word and position by notice."""
+    index = {}
+    for number, (word, at) in enumerate(places):
+        index.setdefault(word, []).append(F.struct(F.lit(number).alias("notice"), F.lit(at).alias("at")))
+    postings = F.create_map(*[part for word, found in index.items() for part in (F.lit(word), F.array(*found))])
+    starts = lambda h: F.transform(postings[h["word"]], lambda p: F.struct(p["notice"].alias("notice"), (h["at"] - p["at"]).alias("start")))
+    return F.flatten(F.transform(F.filter(hits, lambda h: h["word"].isin(*index)), starts))
 
 
 def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -92,36 +109,44 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Adds ``n_words``; ``phrase_starts``, the word positions of all phrases;
     ``phrase_labels`` and ``license_labels``, sorted; and ``license_score``:
-    1 for a phrase, else the largest share of a notice's words in place, else 0.
+    1 for a phrase, else the largest share of a notice's words in place, rare
+    words weighing more, else 0.
     """
-    names = docs.columns
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"))
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     packed = packed.withColumn("words", word_array(F.col("row")[text]))
     idf = inverse_frequencies(packed.select("words"))
-    phrases = _postings(idf, [(label, phrase, phrase) for phrase, label in PHRASES.items()])
-    notices = _postings(idf, list(NOTICES))
-    anchors = sorted({p["word"] for p in phrases + notices})
-    hits = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
-                    lambda h: h["word"].isin(anchors))
-    found = packed.withColumn("hits", hits)
-    words, hit = F.col("words"), F.col("hits")
-    rest = (f"phrase{i}" for i in range(len(phrases)))
-    found = found.select("*", *[_place(words, hit, p).alias(name) for p, name in zip(phrases, rest)],
-                         *[_place(words, hit, p).alias(f"notice{i}") for i, p in enumerate(notices)])
-
-    def share(post: dict, name: str) -> Column:
-        n = len(post["notice"])
-        in_place = lambda s: sum((F.when(F.get(words, s + k) == w, 1).otherwise(0) for k, w in enumerate(post["notice"])), F.lit(0)) / n
-        return F.array_max(F.transform(F.col(name), in_place))
-
-    def labels(posts: list[dict], kind: str) -> list[Column]:
-        return [F.when(F.size(f"{kind}{i}") > 0, F.lit(p["label"])) for i, p in enumerate(posts)]
-
-    base, more = labels(phrases, "phrase"), labels(notices, "notice")
-    tidy = lambda parts: F.array_sort(F.array_distinct(F.array_compact(F.array(*parts))))
-    starts = F.flatten(F.array(*[F.col(f"phrase{i}") for i in range(len(phrases))]))
-    best = F.greatest(F.lit(0.0), *[share(p, f"notice{i}") for i, p in enumerate(notices)])
-    return found.select(
-        *[F.col("row")[c].alias(c) for c in names], F.size("words").cast("long").alias("n_words"),
-        starts.alias("phrase_starts"), tidy(base).alias("phrase_labels"), tidy(base + more).alias("license_labels"),
-        F.when(F.size(starts) > 0, 1.0).otherwise(best).alias("license_score"))
+    notices = [(label, phrase.split(), 0, phrase.split()) for phrase, label in PHRASES.items()]
+    notices += [(label, notice.split(), notice[:notice.index(key)].count(" "), key.split()) for label, notice, key in NOTICES]
+    rarest, second = [], []
+    for _, _, at, key in notices:
+        ranked = sorted(set(key), key=lambda w: (-idf[w], w))
+        rarest.append((ranked[0], at + key.index(ranked[0])))
+        second.append((ranked[1], at + key.index(ranked[1])))
+
+    each = F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at")))
+    found = packed.withColumn("hits", F.filter(each, lambda h: h["word"].isin(*{w for w, _ in rarest + second})))
+    found = found.withColumn("places", F.array_intersect(_proposed_starts(F.col("hits"), rarest), _proposed_starts(F.col("hits"), second)))
+    key_of = F.array(*[F.struct(F.lit(at).alias("at"), F.array(*map(F.lit, key)).alias("words")) for _, _, at, key in notices])
+
+    def holds(place: Column) -> Column:
+        key = F.get(key_of, place["notice"])
+        at = place["start"] + key["at"]
+        return (at >= 0) & (F.slice("words", F.greatest(at, F.lit(0)) + 1, F.size(key["words"])) == key["words"])
+
+    found = found.withColumn("places", F.filter("places", holds))
+    weighed = F.array(*[F.array(*[F.struct(F.lit(w).alias("word"), F.lit(idf[w]).alias("weight")) for w in notice]) for _, notice, _, _ in notices])
+
+    def share(place: Column) -> Column:
+        notice = F.get(weighed, place["notice"])
+        in_place = F.transform(notice, lambda w, k: F.when(F.get("words", place["start"] + k) == w["word"], w["weight"]).otherwise(0.0))
+        total = lambda weights: F.aggregate(weights, F.lit(0.0), lambda a, b: a + b)
+        return total(in_place) / total(notice["weight"])
+
+    is_phrase = lambda place: place["notice"] < len(PHRASES)
+    names = F.array(*[F.lit(label) for label, *_ in notices])
+    labels = lambda places: F.array_sort(F.array_distinct(F.transform(places, lambda p: F.get(names, p["notice"]))))
+    phrases = F.filter("places", is_phrase)
+    result = {
+        "n_words": F.size("words").cast("long"), "phrase_starts": phrases["start"], "phrase_labels": labels(phrases), "license_labels": labels(F.col("places")),
+        "license_score": F.when(F.exists("places", is_phrase), 1.0).otherwise(F.coalesce(F.array_max(F.transform("places", share)), F.lit(0.0)))}
+    return found.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in result], *[column.alias(name) for name, column in result.items()])

@@ -10,7 +10,7 @@ def test_phrases_and_notices(spark):
     texts = ["Released under the MIT License. Under THE mit license", "x CC BY-NC cc by nc", "Apache License, Version 2.0", "cc by", notice + " when",
              notice.replace("without", "with no"), "This work is licensed under the GNU General Public License, version 3.", "redistribution and use"]
     rows = [(100 + i, t, None, None, None) for i, t in enumerate(texts)] + corpus()
-    found = licenses.scan_licenses(spark.createDataFrame(rows, SCHEMA).drop("n_words")).collect()
+    found = licenses.scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()
     for row in found:
         own, starts, labels = words(row.text), [], set()
         for phrase, label in licenses.PHRASES.items():
