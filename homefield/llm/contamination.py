@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homefield.llm.text import find_words, ranges, steps, text_bytes
+from homefield.llm.text import find_words, ranges, set_aside, steps, text_bytes
 
 PHRASE_WORDS = 10
 #: Every such word position of a shard keeps its place in the text.
@@ -286,8 +286,8 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFram
     A removed span leaves a line break. Documents of which no word is left go;
     documents without a hit stay as they are.
     """
-    names = docs.columns
-    found = find_benchmark_passages(docs, benchmark)
+    own, restore = set_aside(docs, "text")
+    found = find_benchmark_passages(own, benchmark)
     data = F.col("text").cast("binary")
     # what stays lies between the end of one span and the start of the next
     ends = F.concat(F.array(F.lit(0).cast("long")), F.col("hit_spans.end"))
@@ -295,4 +295,4 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFram
     kept = F.zip_with(ends, starts, lambda a, b: F.substring(data, (a + 1).cast("int"), (b - a).cast("int")).cast("string"))
     clean = F.when(F.col("n_hit") > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
     found = found.where((F.col("n_hit") == 0) | (F.col("n_hit") < F.col("n_words"))).withColumn("text", clean)
-    return found.select(*[F.col(f"`{c}`") for c in names])
+    return restore(found)

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from homefield.llm.samples import labelled_sample
 from homefield.llm.text import find_words, steps, text_steps
@@ -104,8 +105,8 @@ def fit(data: np.ndarray, offsets: np.ndarray, good: np.ndarray, seed: int = 1)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str, per_class: int = DOCUMENTS_PER_CLASS) -> np.ndarray:
-    """Train on a bounded sample of the documents that ``labels`` marks with 0 or 1 in the column ``label``."""
-    return fit(*labelled_sample(docs, labels, label, per_class))
+    """Train on a bounded sample of the documents that ``labels`` marks with 0 or 1 in the column ``label``; other labels don't count."""
+    return fit(*labelled_sample(docs, labels.where(F.col(label).isin(0, 1)), label, per_class))
 
 
 def scores_of(data: np.ndarray, offsets: np.ndarray, model: np.ndarray) -> np.ndarray:

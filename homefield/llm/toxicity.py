@@ -20,6 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from homefield.llm.samples import labelled_sample
 from homefield.llm.text import find_words, range_hashes, steps, text_steps, word_values
@@ -98,8 +99,8 @@ def fit(data: np.ndarray, offsets: np.ndarray, grades: np.ndarray) -> SeverityMo
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, grade: str, per_grade: int = DOCUMENTS_PER_GRADE) -> SeverityModel:
-    """Fit a model on a bounded sample of the documents that ``labels`` gives a ``grade`` (0, 1, 2, ...)."""
-    return fit(*labelled_sample(docs, labels, grade, per_grade))
+    """Fit a model on a bounded sample of the documents that ``labels`` gives a ``grade`` (0, 1, 2, ...); negative ones don't count."""
+    return fit(*labelled_sample(docs, labels.where(F.col(grade) >= 0), grade, per_grade))
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:

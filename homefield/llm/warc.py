@@ -117,15 +117,14 @@ def _parse(data: bytes, at: int) -> tuple[dict, int]:
     end = start + int(fields["content-length"])
     if data[end:end + 4] != b"\r\n\r\n":
         raise _Damaged("wrong content length")
-    block = data[start:end]
+    block, kind = data[start:end], fields.get("warc-type")
     payload, size = block, len(block)
     if fields.get("content-type", "").startswith("application/http"):
         http, _, payload = block.partition(b"\r\n\r\n")
         size = len(payload)
-        for line in http.split(b"\r\n"):
+        for line in http.split(b"\r\n") if kind == "revisit" else ():  # whose payload is stored elsewhere
             if line.lower().startswith(b"content-length:") and line.partition(b":")[2].strip().isdigit():
                 size = int(line.partition(b":")[2])
-    kind = fields.get("warc-type")
     digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
     if digest and len(digest) == 32:
         digest = base64.b32decode(digest.upper()).hex()

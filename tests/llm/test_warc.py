@@ -4,6 +4,7 @@ import hashlib
 import zlib
 from pathlib import Path
 
+import pytest
 from rows import prose
 
 from homefield.llm import warc
@@ -69,3 +70,11 @@ def test_salvage_within_members_of_several_records():
         assert all(r["problem"] for r in cut[:-1]) and cut[-1]["problem"] is None
         no_checksum = whole[:-8] + bytes(8)
         assert ids(warc.salvage(no_checksum)) == list(range(40))
+
+
+@pytest.mark.parametrize("kind, size", [("response", 50), ("revisit", 9)])
+def test_payload_size_of_foreign_archives(kind, size):
+    """A record whose HTTP header, made up for the test, states another length than the stored payload has."""
+    block = b"HTTP/1.1 200 OK\r\nContent-Length: 9\r\n\r\n" + b"x" * 50
+    head = f"WARC/1.1\r\nWARC-Type: {kind}\r\nContent-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n".encode()
+    assert [r["payload_bytes"] for r in warc.salvage(head + block + b"\r\n\r\n")] == [size]
