@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homefield.llm import contamination, jobs, mixing, near_duplicates, token_files, toxicity
+from homefield.llm.text import set_aside
 from homefield.session import materialize, state_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose expected severity is below the limit; the model is fitted on the labelled ones."""
     model = toxicity.fit_severity(docs, jobs.read_table(spark, folder, "labels"), "toxic")
-    scored = toxicity.score_severity(docs, model)
-    return scored.where(F.col("severity") < jobs.REJECTED_SEVERITY).select(*docs.columns)
+    own, restore = set_aside(docs, "text")
+    return restore(toxicity.score_severity(own, model).where(F.col("severity") < jobs.REJECTED_SEVERITY))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,6 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that they share with the benchmark."""
     clean = contamination.remove_benchmark_passages(docs, jobs.read_table(spark, folder, "benchmark"))
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
