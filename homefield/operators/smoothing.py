@@ -119,17 +119,10 @@ def curve_points(matches: DataFrame, matchdays: DataFrame, occupancy: DataFrame,
 
 
 # ------------------------------------------------------------------ cohorts
-def shared_city_cohort(stadiums: DataFrame, cell_degrees: float = 0.25) -> DataFrame:
-    """Teams whose ground shares a map cell of ``cell_degrees`` with another team's ground.
-
-    A stand-in for a metropolitan cohort (such as a capital's clubs) found
-    from the data: one aggregation by cell, no pairwise distances.
-    """
-    cells = stadiums.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
-        "team", F.floor(F.col("lat") / cell_degrees).alias("__cy"), F.floor(F.col("lon") / cell_degrees).alias("__cx"))
-    crowded = cells.groupBy("__cy", "__cx").agg(F.count_distinct("team").alias("__teams")).filter(
-        F.col("__teams") >= 2)
-    return cells.join(crowded, ["__cy", "__cx"], "left_semi").select("team").distinct()
+def metro_cohort(metros: DataFrame, least_clubs: int = 5) -> DataFrame:
+    """Teams of the metropolitan areas that have at least ``least_clubs`` of them."""
+    large = metros.groupBy("metro").agg(F.count(F.lit(1)).alias("clubs")).filter(F.col("clubs") >= least_clubs)
+    return metros.join(large, "metro", "left_semi").select("team")
 
 
 def cohort_vs_league(matches: DataFrame, cohort: DataFrame) -> DataFrame:

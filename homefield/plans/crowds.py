@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homefield.operators import crowds
+from homefield.operators import crowds, effects
 from homefield.plans.context import derived, feed, matches
 from homefield.session import materialize, state_path
 from homefield.sources import feeds
@@ -37,6 +37,10 @@ def load_stadiums(spark: SparkSession, root: str) -> DataFrame:
     return derived(spark, root, "load_stadiums", lambda: feeds.load_stadiums(feed(spark, root, "stadiums"), _aliases(spark, root)))
 
 
+def load_team_metros(spark: SparkSession, root: str) -> DataFrame:
+    return derived(spark, root, "load_team_metros", lambda: feeds.load_team_metros(feed(spark, root, "team_metros"), _aliases(spark, root)))
+
+
 def load_attendance(spark: SparkSession, root: str) -> DataFrame:
     return derived(spark, root, "load_attendance", lambda: feeds.load_attendance(feed(spark, root, "attendance"), _aliases(spark, root)))
 
@@ -56,6 +60,11 @@ def travel_effect(spark: SparkSession, root: str) -> DataFrame:
     return crowds.travel_effect(matches(spark, root), load_stadiums(spark, root))
 
 
+def derby_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Home advantage in matches between clubs of one metropolitan area, against the other matches."""
+    return effects.derby_effect(matches(spark, root), load_team_metros(spark, root))
+
+
 def team_away_profile(spark: SparkSession, root: str) -> DataFrame:
     return crowds.team_away_profile(matches(spark, root), load_stadiums(spark, root))
 

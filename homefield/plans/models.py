@@ -207,11 +207,11 @@ def lowess_curve(spark: SparkSession, root: str) -> DataFrame:
 def cohort_vs_league(spark: SparkSession, root: str, cohort: DataFrame | None = None) -> DataFrame:
     """Away points of a cohort of teams against the rest of each league.
 
-    ``cohort`` is a one-column frame ``team``; by default the clubs whose
-    grounds share a city with another club's ground.
+    ``cohort`` is a one-column frame ``team``; by default the clubs of
+    metropolitan areas with at least five of them.
     """
     if cohort is None:
-        cohort = smoothing.shared_city_cohort(crowd_plans.load_stadiums(spark, root))
+        cohort = smoothing.metro_cohort(crowd_plans.load_team_metros(spark, root))
     return smoothing.cohort_vs_league(matches(spark, root), cohort)
 
 

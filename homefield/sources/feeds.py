@@ -134,6 +134,13 @@ def load_stadiums(stadiums: DataFrame, aliases: DataFrame | None) -> DataFrame:
         "team", "venue", F.col("__team_cap").alias("capacity"), "venue_capacity", "lat", "lon")
 
 
+def load_team_metros(metros: DataFrame, aliases: DataFrame | None) -> DataFrame:
+    """Metropolitan area per team; of several areas the first by name stays."""
+    rows = resolve_feed_names(metros, {"team": "resolved"}, aliases).select(
+        F.col("resolved").alias("team"), F.nullif(venue_key(F.col("metro")), F.lit("")).alias("metro"))
+    return rows.dropna().groupBy("team").agg(F.min("metro").alias("metro"))
+
+
 # --------------------------------------------------------------------- attendance
 def load_attendance(attendance: DataFrame, aliases: DataFrame | None) -> DataFrame:
     """One crowd and venue per match; ``player_data`` files are skipped."""

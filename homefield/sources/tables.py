@@ -50,6 +50,7 @@ SCHEMAS = {
     "stadiums": T.StructType([T.StructField("team", _S), T.StructField("stadium", _S),
                               T.StructField("capacity", _I), T.StructField("lat", _D),
                               T.StructField("lon", _D)]),
+    "team_metros": T.StructType([T.StructField("team", _S), T.StructField("metro", _S)]),
     "attendance": T.StructType([T.StructField("source_file", _S), T.StructField("match_date", T.DateType()),
                                 T.StructField("home", _S), T.StructField("away", _S),
                                 T.StructField("attendance", _I), T.StructField("venue", _S),
