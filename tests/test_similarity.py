@@ -68,3 +68,12 @@ def test_no_pair_is_lost_and_few_are_scored(spark):
         assert want <= found and len(want) > 50
         if cutoff == 0.86:  # few, although all names consist of eleven syllables
             assert len(found) < len(queries) * len(dictionary) / 8
+
+
+def test_names_that_only_share_common_words_are_not_scored(spark):
+    # made-up clubs that all end in the same words
+    rng = random.Random(5)
+    names = sorted({"".join(rng.choice("bdfklmnprstvz") + rng.choice("aeiouöü") for _ in range(5)) + " athletic" for _ in range(400)})
+    q = spark.createDataFrame([(n,) for n in names[::2]], "name string")
+    d = spark.createDataFrame([(n,) for n in names[1::2]], "name string")
+    assert candidate_names(q, d).count() < len(names)
