@@ -12,7 +12,7 @@ from homefield.operators import advantage, drivers, effects, features, form, odd
 from homefield.operators import crowds as crowd_ops
 from homefield.operators import phases as phase_ops
 from homefield.plans import crowds, models, phases
-from homefield.plans.context import derived, feed, matches
+from homefield.plans.context import derived, feed, matches, priced_matches
 from homefield.session import state_path
 from homefield.sources.exports import export_csv, exported_tables, replace_export
 from homefield.sources.match_files import MATCH_COLUMNS, MATCH_KEY
@@ -23,7 +23,7 @@ FIRST_DATE, LAST_DATE, RUNNING_SEASON = datetime.date(2021, 7, 1), datetime.date
 
 def _factors(spark: SparkSession, root: str) -> DataFrame:
     """Every match with all factors, built once per session."""
-    m = matches(spark, root)
+    m = priced_matches(spark, root)
 
     def part(table: DataFrame, *columns: str) -> DataFrame:
         return table.select(*MATCH_KEY, *columns)
@@ -76,23 +76,23 @@ def crowd_effect_within_venue(spark: SparkSession, root: str) -> DataFrame:
 
 def scope_matches(spark: SparkSession, root: str) -> DataFrame:
     """Three seasons of the five leagues with most matches."""
-    m = matches(spark, root)
+    m = priced_matches(spark, root)
     largest = m.groupBy("league").count().orderBy(F.desc("count"), "league").limit(5)
     return points.scope_matches(m, [r.league for r in largest.collect()], [RUNNING_SEASON], FIRST_DATE, LAST_DATE).select(*MATCH_COLUMNS)
 
 
 def projected_final_table(spark: SparkSession, root: str) -> DataFrame:
-    return projection.projected_final_table(matches(spark, root), features.resolve_fixtures(feed(spark, root, "fixtures"), None))
+    return projection.projected_final_table(priced_matches(spark, root), features.resolve_fixtures(feed(spark, root, "fixtures"), None))
 
 
 def season_outcome_odds(spark: SparkSession, root: str) -> DataFrame:
     """Chances of the title, a top-two and a bottom-three place for every team of the running season."""
-    return projection.season_outcome_odds(matches(spark, root), features.resolve_fixtures(feed(spark, root, "fixtures"), None))
+    return projection.season_outcome_odds(priced_matches(spark, root), features.resolve_fixtures(feed(spark, root, "fixtures"), None))
 
 
 def team_strength_model(spark: SparkSession, root: str) -> DataFrame:
     """Attack and defence of every team, and the home effect on goals, per league season."""
-    return strength.team_strength_model(matches(spark, root))
+    return strength.team_strength_model(priced_matches(spark, root))
 
 
 def referee_home_bias(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +105,7 @@ def referee_home_bias(spark: SparkSession, root: str) -> DataFrame:
 
 def export_study_tables(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The study's result tables as one set of CSV files, which takes the place of the earlier set in ``folder``."""
-    m, calendar = matches(spark, root), phases.load_phases(spark, root)
+    m, calendar = priced_matches(spark, root), phases.load_phases(spark, root)
     summary = advantage.dataset_summary(m)
     tables = {
         "home_advantage_by_league": advantage.home_advantage(m, ["league"], total=True),

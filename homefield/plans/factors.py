@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from homefield.operators import profile
-from homefield.plans.context import derived, matches
+from homefield.plans.context import derived, priced_matches
 
 
 def team_season_profile(spark: SparkSession, root: str) -> DataFrame:
-    return derived(spark, root, "team_season_profile", lambda: profile.team_season_profile(matches(spark, root)))
+    return derived(spark, root, "team_season_profile", lambda: profile.team_season_profile(priced_matches(spark, root)))
 
 
 def home_bias_by_rank(spark: SparkSession, root: str) -> DataFrame:
@@ -25,7 +25,7 @@ def rank_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def factor_table(spark: SparkSession, root: str) -> DataFrame:
-    return derived(spark, root, "factor_table", lambda: profile.factor_table(matches(spark, root)))
+    return derived(spark, root, "factor_table", lambda: profile.factor_table(priced_matches(spark, root)))
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -33,12 +33,12 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def favourite_by_rank_group(spark: SparkSession, root: str) -> DataFrame:
-    return profile.favourite_by_rank_group(matches(spark, root))
+    return profile.favourite_by_rank_group(priced_matches(spark, root))
 
 
 def strength_draw_grid(spark: SparkSession, root: str) -> DataFrame:
-    return profile.strength_draw_grid(matches(spark, root))
+    return profile.strength_draw_grid(priced_matches(spark, root))
 
 
 def residual_response(spark: SparkSession, root: str) -> DataFrame:
-    return profile.residual_response(matches(spark, root))
+    return profile.residual_response(priced_matches(spark, root))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from homefield.operators import history
 from homefield.operators.ingestion import check_lines
-from homefield.plans.context import feed, matches
+from homefield.plans.context import feed, priced_matches
 from homefield.sources.feeds import resolve_feed_names
 from homefield.sources.match_files import file_name, read_match_lines
 
@@ -22,5 +22,5 @@ def reconcile_match_feeds(spark: SparkSession, root: str) -> DataFrame:
     crowds = feed(spark, root, "attendance").filter(~file_name(F.col("source_file")).startswith("player_data")).select(
         "match_date", "home", "away", F.col("score_x").alias("home_goals"), F.col("score_y").alias("away_goals"))
     return history.reconcile_feeds(
-        matches(spark, root), resolve_feed_names(crowds, {"home": "home_team", "away": "away_team"}, aliases),
+        priced_matches(spark, root), resolve_feed_names(crowds, {"home": "home_team", "away": "away_team"}, aliases),
         resolve_feed_names(feed(spark, root, "match_xg"), {"team1": "home_team", "team2": "away_team"}, aliases))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from homefield.operators import odds
-from homefield.plans.context import feed, matches
+from homefield.plans.context import feed, matches, priced_matches
 from homefield.sources import feeds
 
 
 def implied_probabilities(spark: SparkSession, root: str) -> DataFrame:
-    return odds.implied_probabilities(matches(spark, root))
+    return odds.implied_probabilities(priced_matches(spark, root))
 
 
 def consensus_odds(spark: SparkSession, root: str) -> DataFrame:
@@ -18,7 +18,7 @@ def consensus_odds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bookmaker_margin(spark: SparkSession, root: str) -> DataFrame:
-    return odds.bookmaker_margin(matches(spark, root))
+    return odds.bookmaker_margin(priced_matches(spark, root))
 
 
 def odds_movement(spark: SparkSession, root: str) -> DataFrame:
@@ -26,23 +26,23 @@ def odds_movement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def favourite_strength(spark: SparkSession, root: str) -> DataFrame:
-    return odds.favourite_strength(matches(spark, root))
+    return odds.favourite_strength(priced_matches(spark, root))
 
 
 def expected_vs_actual(spark: SparkSession, root: str) -> DataFrame:
-    return odds.expected_vs_actual(matches(spark, root))
+    return odds.expected_vs_actual(priced_matches(spark, root))
 
 
 def odds_calibration(spark: SparkSession, root: str) -> DataFrame:
-    return odds.odds_calibration(matches(spark, root))
+    return odds.odds_calibration(priced_matches(spark, root))
 
 
 def odds_binned_response(spark: SparkSession, root: str) -> DataFrame:
-    return odds.odds_binned_response(matches(spark, root))
+    return odds.odds_binned_response(priced_matches(spark, root))
 
 
 def binary_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return odds.binary_metrics(matches(spark, root))
+    return odds.binary_metrics(priced_matches(spark, root))
 
 
 def load_match_xg(spark: SparkSession, root: str) -> DataFrame:
@@ -50,8 +50,8 @@ def load_match_xg(spark: SparkSession, root: str) -> DataFrame:
 
 
 def poisson_expected_points(spark: SparkSession, root: str) -> DataFrame:
-    return odds.poisson_expected_points(matches(spark, root), load_match_xg(spark, root))
+    return odds.poisson_expected_points(priced_matches(spark, root), load_match_xg(spark, root))
 
 
 def xpts_by_league(spark: SparkSession, root: str) -> DataFrame:
-    return odds.xpts_by_league(matches(spark, root), load_match_xg(spark, root))
+    return odds.xpts_by_league(priced_matches(spark, root), load_match_xg(spark, root))

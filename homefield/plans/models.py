@@ -13,24 +13,24 @@ from homefield.operators import form as form_ops
 from homefield.operators import odds as odds_ops
 from homefield.operators.points import with_points
 from homefield.plans import crowds as crowd_plans
-from homefield.plans.context import derived, feed, matches
+from homefield.plans.context import derived, feed, priced_matches
 from homefield.session import materialize, state_path
 from homefield.sources.exports import export_csv
 from homefield.sources.match_files import MATCH_KEY
 
 
 def rated_matches(spark: SparkSession, root: str) -> DataFrame:
-    return derived(spark, root, "elo_ratings", lambda: elo.elo_ratings(matches(spark, root)))
+    return derived(spark, root, "elo_ratings", lambda: elo.elo_ratings(priced_matches(spark, root)))
 
 
 def match_features(spark: SparkSession, root: str) -> DataFrame:
     return derived(spark, root, "match_features",
-                   lambda: features.match_features(matches(spark, root), rated_matches(spark, root)))
+                   lambda: features.match_features(priced_matches(spark, root), rated_matches(spark, root)))
 
 
 def fixture_features(spark: SparkSession, root: str) -> DataFrame:
     fixtures = features.resolve_fixtures(feed(spark, root, "fixtures"), None)
-    return features.fixture_features(matches(spark, root), fixtures, rated_matches(spark, root))
+    return features.fixture_features(priced_matches(spark, root), fixtures, rated_matches(spark, root))
 
 
 def screen_features(spark: SparkSession, root: str) -> DataFrame:
@@ -45,14 +45,14 @@ def _delta(m: DataFrame) -> DataFrame:
 def ols_robust(spark: SparkSession, root: str) -> DataFrame:
     """Points difference on travel distance, HC1 standard errors."""
     rows = (crowd_plans.travel_distance(spark, root).filter(F.col("distance_km").isNotNull())
-            .join(_delta(matches(spark, root)), MATCH_KEY))
+            .join(_delta(priced_matches(spark, root)), MATCH_KEY))
     terms = [regression.intercept(), regression.numeric("distance_km")]
     return regression.ols_hc1(rows, "delta", terms, ["distance_km"])
 
 
 def ols_fixed_effects(spark: SparkSession, root: str) -> DataFrame:
     """Points difference on within-season rest difference with league and season fixed effects."""
-    m = matches(spark, root)
+    m = priced_matches(spark, root)
     rows = (form_ops.rest_days(m).filter(F.col("rest_diff").isNotNull())
             .select(*MATCH_KEY, F.col("rest_diff").cast("double").alias("rest_diff"))
             .join(_delta(m), MATCH_KEY))
@@ -69,9 +69,9 @@ def _glm_rows(spark: SparkSession, root: str) -> DataFrame:
     """Occupancy rows with a market home probability, occupancy standardised."""
     def build() -> DataFrame:
         occ = crowd_plans.stadium_occupancy(spark, root).filter(F.col("occupancy").isNotNull())
-        probs = odds_ops.implied_probabilities(matches(spark, root)).filter(F.col("p_home").isNotNull())
+        probs = odds_ops.implied_probabilities(priced_matches(spark, root)).filter(F.col("p_home").isNotNull())
         rows = (occ.join(probs.select(*MATCH_KEY, "p_home"), MATCH_KEY)
-                .join(matches(spark, root).select(*MATCH_KEY, "result"), MATCH_KEY)
+                .join(priced_matches(spark, root).select(*MATCH_KEY, "result"), MATCH_KEY)
                 .select(*MATCH_KEY, "occupancy", "p_home", F.when(F.col("result") == "H", 1.0).otherwise(0.0).alias("y")))
         # one-row moments, joined map-side (a global window would pull every row into one task)
         moments = rows.agg(F.avg("occupancy").alias("__mu"), F.stddev_samp("occupancy").alias("__sd"))
@@ -155,7 +155,7 @@ def score_folds(spark: SparkSession, root: str, splits: int = 5) -> DataFrame:
     The Brier score is the mean of the three one-class Brier scores; the
     last two rows are the mean and the population deviation over folds.
     """
-    m = matches(spark, root)
+    m = priced_matches(spark, root)
     rows = match_features(spark, root).join(form_ops.time_series_folds(m, splits).select(
         *MATCH_KEY, "position", "test_fold"), MATCH_KEY)
     rows = materialize(rows, "fold_rows")
@@ -199,7 +199,7 @@ def permutation_importance(spark: SparkSession, root: str, repeats: int = 5) ->
 # ------------------------------------------------------------------ curves and cohorts
 def lowess_curve(spark: SparkSession, root: str) -> DataFrame:
     """Robust LOWESS of points difference on matchday per league and on occupancy (all leagues)."""
-    m = matches(spark, root)
+    m = priced_matches(spark, root)
     points = smoothing.curve_points(m, form_ops.matchday(m), crowd_plans.stadium_occupancy(spark, root))
     return smoothing.lowess_curves(points)
 
@@ -212,9 +212,9 @@ def cohort_vs_league(spark: SparkSession, root: str, cohort: DataFrame | None =
     """
     if cohort is None:
         cohort = smoothing.metro_cohort(crowd_plans.load_team_metros(spark, root))
-    return smoothing.cohort_vs_league(matches(spark, root), cohort)
+    return smoothing.cohort_vs_league(priced_matches(spark, root), cohort)
 
 
 def attach_market_values(spark: SparkSession, root: str) -> DataFrame:
     """Squad values of both teams (exact or most similar name) and their difference, per match."""
-    return similarity.attach_market_values(matches(spark, root), crowd_plans.load_market_values(spark, root))
+    return similarity.attach_market_values(priced_matches(spark, root), crowd_plans.load_market_values(spark, root))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homefield.operators import ingestion, quality
 from homefield.operators import phases as ph
-from homefield.plans.context import feed, matches
+from homefield.plans.context import feed, matches, priced_matches
 from homefield.session import materialize, state_path
 from homefield.sources import feeds, match_files
 from homefield.sources.exports import export_csv
@@ -18,12 +18,12 @@ def load_phases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_phases(spark: SparkSession, root: str) -> DataFrame:
-    return ph.tag_phases(matches(spark, root), load_phases(spark, root)).select(*MATCH_KEY, "phase")
+    return ph.tag_phases(priced_matches(spark, root), load_phases(spark, root)).select(*MATCH_KEY, "phase")
 
 
 def phase_advantage(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Home advantage per phase and per league and phase, also exported as two CSV tables."""
-    result = materialize(ph.phase_advantage(matches(spark, root), load_phases(spark, root)), "phase_advantage")
+    result = materialize(ph.phase_advantage(priced_matches(spark, root), load_phases(spark, root)), "phase_advantage")
     out = folder or state_path(spark, "phase-study")
     export_csv(result.filter("league IS NULL").drop("league"), f"{out}/phase_advantage")
     export_csv(result.filter("league IS NOT NULL"), f"{out}/league_phase_advantage")
@@ -31,15 +31,15 @@ def phase_advantage(spark: SparkSession, root: str, folder: str | None = None) -
 
 
 def phase_anova(spark: SparkSession, root: str) -> DataFrame:
-    return ph.phase_anova(matches(spark, root), load_phases(spark, root))
+    return ph.phase_anova(priced_matches(spark, root), load_phases(spark, root))
 
 
 def phase_contrasts(spark: SparkSession, root: str) -> DataFrame:
-    return ph.phase_contrasts(matches(spark, root), load_phases(spark, root))
+    return ph.phase_contrasts(priced_matches(spark, root), load_phases(spark, root))
 
 
 def season_phase_overlap(spark: SparkSession, root: str) -> DataFrame:
-    return ph.season_phase_overlap(matches(spark, root), load_phases(spark, root))
+    return ph.season_phase_overlap(priced_matches(spark, root), load_phases(spark, root))
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +51,7 @@ def coverage_by_season(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distribution_summary(spark: SparkSession, root: str) -> DataFrame:
-    return quality.distribution_summary(matches(spark, root))
+    return quality.distribution_summary(priced_matches(spark, root))
 
 
 def scan_season_files(spark: SparkSession, root: str) -> DataFrame:
