@@ -10,6 +10,7 @@ import pytest
 
 from compare import data_dir, duck
 from homefield.functions.names import name_dimension
+from homefield.operators import regression
 from homefield.operators.features import FEATURES
 from homefield.plans import crowds, form, markets, models
 from homefield.plans.context import feed
@@ -339,3 +340,18 @@ def test_fixture_features_ignore_matches_on_kickoff_day(spark):
     # both last played on d2, ten days before kickoff
     assert got.rest_diff == 0.0
     assert math.isclose(got.p_b365_home, 0.5 / (0.5 + 1 / 3 + 0.25))
+
+
+def test_many_levels_equal_their_columns(spark):
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame({"league": [f"L{i}" for i in rng.integers(0, 40, 3000)], "season": rng.integers(2000, 2009, 3000), "x": rng.normal(size=3000)})
+    rows["y"] = rows.x * 0.4 + rows.season % 3 + rows.league.str.len() + rng.normal(size=3000) * (1 + rows.x.abs())
+    df = spark.createDataFrame(rows)
+    terms = [regression.intercept(), regression.numeric("x")]
+    for factor in ("league", "season"):
+        terms += regression.fixed_effects(factor, sorted(set(rows[factor])))
+    want = regression.ols_hc1(df, "y", terms, ["x", "league", "season"]).toPandas().set_index("term")
+    got = regression.ols_levels(df, "y", ["x"], ["league", "season"]).toPandas().set_index("term")
+    assert set(got.index) == set(want.index) and len(got) == 49
+    assert np.allclose(got.loc[want.index], want, rtol=1e-8, atol=1e-9)
+    assert regression.ols_levels(df.limit(0), "y", ["x"], ["league"]).count() == 0
