@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from homefield.operators import form
+from homefield.operators import form, schedule
 
 SCHEMA = "league string, season_start int, match_date date, home_team string, away_team string, home_goals int, away_goals int, result string"
 
@@ -27,3 +27,10 @@ def test_factors_within_a_season_need_one_shuffle(spark):
     m = _matches(spark)
     for factor in (form.rolling_form(m), form.prematch_ppg(m), form.strength_decile(m), form.matchday(m), form.rest_days(m).select("rest_diff")):
         assert _shuffles(factor) == 1 and factor.count() == 12
+
+
+def test_rounds_are_joined_without_a_copy_on_every_node(spark, monkeypatch):
+    monkeypatch.setattr(schedule, "sized_broadcast", None, raising=False)
+    curve = {r.round_no: r for r in schedule.season_round_curve(_matches(spark)).collect()}
+    assert sorted(curve) == [1, 2, 3, 4, 5, 6] and all(r.groups == 2 for r in curve.values())
+    assert [curve[i].mean_delta for i in (1, 2, 3)] == [-3, 0, 3]
