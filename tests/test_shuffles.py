@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from homefield.operators import form, schedule
+from homefield.operators import elo, form, schedule
 
 SCHEMA = "league string, season_start int, match_date date, home_team string, away_team string, home_goals int, away_goals int, result string"
 
@@ -34,3 +34,10 @@ def test_rounds_are_joined_without_a_copy_on_every_node(spark, monkeypatch):
     curve = {r.round_no: r for r in schedule.season_round_curve(_matches(spark)).collect()}
     assert sorted(curve) == [1, 2, 3, 4, 5, 6] and all(r.groups == 2 for r in curve.values())
     assert [curve[i].mean_delta for i in (1, 2, 3)] == [-3, 0, 3]
+
+
+def test_only_large_components_are_replayed_in_blocks(spark, monkeypatch):
+    m = _matches(spark)
+    want = sorted(elo.elo_ratings(m, max_block_matches=4).collect())
+    monkeypatch.setattr(elo, "date_blocks", None)
+    assert sorted(elo.elo_ratings(m, max_block_matches=6).collect()) == want and len(want) == 12
