@@ -10,7 +10,8 @@ from homefield.operators import form, odds, standings
 from homefield.operators.binning import fixed_bin, with_quantile_bins, with_quantile_bins_of_few
 from homefield.operators.elo import elo_ratings
 from homefield.operators.points import with_points
-from homefield.sources.match_files import MATCH_KEY
+from homefield.session import materialize
+from homefield.sources.match_files import MATCH_KEY, by_season
 
 SEASON = ["league", "season_start"]
 
@@ -72,15 +73,21 @@ def rank_correlation(profile: DataFrame, min_rows: int = 20) -> DataFrame:
     return out.filter(F.col("league").isNull() | (F.col("n") >= min_rows)).select("league", "n", "rho")
 
 
-def factor_table(matches: DataFrame) -> DataFrame:
-    """Pre-match factors of every match: delta, x_delta, form, Elo, rest and PPG gap."""
+def factor_table(matches: DataFrame, ratings: DataFrame | None = None) -> DataFrame:
+    """Pre-match factors of every match: delta, x_delta, form, Elo, rest and PPG gap.
+
+    ``ratings`` is the output of ``elo.elo_ratings`` (computed when absent).
+    """
     base = with_points(odds.with_implied(matches)).select(*MATCH_KEY, "delta", "x_delta", "p_home", "p_draw",
                                                           "home_win")
     sf = form.side_form(matches).select(*MATCH_KEY, "form_diff")
-    el = elo_ratings(matches).select(*MATCH_KEY, "elo_diff")
+    el = (elo_ratings(matches) if ratings is None else ratings).select(*MATCH_KEY, "elo_diff")
     rd = form.rest_days(matches).select(*MATCH_KEY, "rest_diff")
     pp = form.prematch_ppg(matches).select(*MATCH_KEY, "ppg_gap")
-    return base.join(sf, MATCH_KEY).join(el, MATCH_KEY).join(rd, MATCH_KEY).join(pp, MATCH_KEY)
+    out = by_season(base)
+    for part in (sf, el, rd, pp):
+        out = out.join(by_season(part), MATCH_KEY)
+    return out
 
 
 FACTORS = ["delta", "elo_diff", "form_diff", "ppg_gap", "rest_diff", "x_delta"]
@@ -103,7 +110,8 @@ def favourite_by_rank_group(matches: DataFrame) -> DataFrame:
     dec = form.strength_decile(matches)
     fav = odds.favourite_strength(matches).select(*MATCH_KEY, "fav")
     d = with_points(matches).select(*MATCH_KEY, "delta")
-    t = d.join(dec, MATCH_KEY).join(fav, MATCH_KEY).filter(F.col("fav").isNotNull())
+    t = by_season(d).join(dec, MATCH_KEY).join(by_season(fav), MATCH_KEY).filter(F.col("fav").isNotNull())
+    t = materialize(t.select("decile", "fav", "delta"), "favourites", joined_in_place=True)  # read for both kinds of bins and the means
     t = with_quantile_bins(t, "decile", 5, prefix="group")
     t = with_quantile_bins_of_few(t, "fav", 10, "group", prefix="fav_bin")
     t = t.filter(F.col("group").isNotNull() & F.col("fav_bin").isNotNull())
@@ -119,7 +127,8 @@ def strength_draw_grid(matches: DataFrame, q: int = 8) -> DataFrame:
     """Mean delta on a q x q quantile grid of pre-match PPG gap and market draw probability."""
     gap = form.prematch_ppg(matches).select(*MATCH_KEY, F.col("ppg_gap").alias("gap"))
     p = with_points(odds.with_implied(matches)).select(*MATCH_KEY, "delta", "p_draw")
-    t = p.join(gap, MATCH_KEY).filter(F.col("gap").isNotNull() & F.col("p_draw").isNotNull())
+    t = by_season(p).join(gap, MATCH_KEY).filter(F.col("gap").isNotNull() & F.col("p_draw").isNotNull())
+    t = materialize(t.select("gap", "p_draw", "delta"), "strength_gaps", joined_in_place=True)  # read for both kinds of bins and the means
     t = with_quantile_bins(with_quantile_bins(t, "gap", q, prefix="gap_bin"), "p_draw", q, prefix="draw_bin")
     t = t.filter(F.col("gap_bin").isNotNull() & F.col("draw_bin").isNotNull())
     return t.groupBy(F.col("gap_bin").cast("int").alias("gap_bin"), F.col("draw_bin").cast("int").alias("draw_bin")).agg(
@@ -134,7 +143,8 @@ def residual_response(matches: DataFrame, q: int = 10) -> DataFrame:
     a, b = float(coef["a"]), float(coef["b"])
     r = p.withColumn("resid", F.col("delta") - F.lit(a) - F.lit(b) * F.col("p_home"))
     f = form.side_form(matches).select(*MATCH_KEY, "form_diff")
-    t = r.join(f, MATCH_KEY).filter(F.col("form_diff").isNotNull())
+    t = by_season(r).join(by_season(f), MATCH_KEY).filter(F.col("form_diff").isNotNull())
+    t = materialize(t.select("form_diff", "resid"), "residuals", joined_in_place=True)
     t = with_quantile_bins(t, "form_diff", q).filter(F.col("bin").isNotNull())
     return t.groupBy(F.col("bin").cast("int").alias("bin")).agg(
         F.first("bin_lo").alias("lo"), F.first("bin_hi").alias("hi"), F.count(F.lit(1)).alias("n"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homefield.operators import profile
 from homefield.plans.context import derived, priced_matches
+from homefield.plans.models import rated_matches
 
 
 def team_season_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -25,7 +26,7 @@ def rank_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def factor_table(spark: SparkSession, root: str) -> DataFrame:
-    return derived(spark, root, "factor_table", lambda: profile.factor_table(priced_matches(spark, root)))
+    return derived(spark, root, "factor_table", lambda: profile.factor_table(priced_matches(spark, root), rated_matches(spark, root)))
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
