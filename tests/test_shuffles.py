@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime
 
-from homefield.operators import elo, form, schedule
+import numpy as np
+
+from homefield.operators import elo, form, outcome, schedule
 
 SCHEMA = "league string, season_start int, match_date date, home_team string, away_team string, home_goals int, away_goals int, result string"
 
@@ -41,3 +43,19 @@ def test_only_large_components_are_replayed_in_blocks(spark, monkeypatch):
     want = sorted(elo.elo_ratings(m, max_block_matches=4).collect())
     monkeypatch.setattr(elo, "date_blocks", None)
     assert sorted(elo.elo_ratings(m, max_block_matches=6).collect()) == want and len(want) == 12
+
+
+def _feature_rows(spark, n=600):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(n, 2))
+    label = np.argmax(x @ np.array([[1.0, 0.0, -1.0], [0.0, 0.5, 0.0]]) + rng.gumbel(size=(n, 3)), axis=1)
+    return x, label, spark.createDataFrame([(i, float(a), float(b), int(c)) for i, ((a, b), c) in enumerate(zip(x, label))], "id int, a double, b double, label int")
+
+
+def test_balanced_fit_reaches_the_optimum(spark):
+    x, label, rows = _feature_rows(spark)
+    fit = outcome.fit_balanced(rows, ["a", "b"])
+    eta = x @ fit.slopes.T + fit.intercepts
+    p = np.exp(eta) / np.exp(eta).sum(axis=1, keepdims=True)
+    error = (p - np.eye(3)[label]) * (len(label) / (3 * np.bincount(label)[label]))[:, None]
+    assert abs(error.T @ x + fit.slopes).max() < 1e-6 and abs(error.sum(axis=0)).max() < 1e-6
