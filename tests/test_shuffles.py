@@ -59,3 +59,12 @@ def test_balanced_fit_reaches_the_optimum(spark):
     p = np.exp(eta) / np.exp(eta).sum(axis=1, keepdims=True)
     error = (p - np.eye(3)[label]) * (len(label) / (3 * np.bincount(label)[label]))[:, None]
     assert abs(error.T @ x + fit.slopes).max() < 1e-6 and abs(error.sum(axis=0)).max() < 1e-6
+
+
+def test_importance_moves_the_rows_once(spark):
+    _, _, rows = _feature_rows(spark)
+    coefs = {(c, term): value for c in range(3) for term, value in (("intercept", 0.0), ("a", 1.0 - c), ("b", 0.0))}
+    got = outcome.permutation_importance(rows, coefs, ["a", "b"], ["id"], repeats=4, group_rows=200)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(__group") == 1
+    rise = {r.feature: r for r in got.collect()}
+    assert rise["a"].mean_rise > 0.1 and rise["b"].mean_rise == 0 and rise["a"].repeats == 4
