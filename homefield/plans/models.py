@@ -16,7 +16,7 @@ from homefield.plans import crowds as crowd_plans
 from homefield.plans.context import derived, feed, priced_matches
 from homefield.session import materialize, state_path
 from homefield.sources.exports import export_csv
-from homefield.sources.match_files import MATCH_KEY
+from homefield.sources.match_files import MATCH_KEY, by_season
 
 
 def rated_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -64,9 +64,10 @@ def _glm_rows(spark: SparkSession, root: str) -> DataFrame:
     def build() -> DataFrame:
         occ = crowd_plans.stadium_occupancy(spark, root).filter(F.col("occupancy").isNotNull())
         probs = odds_ops.implied_probabilities(priced_matches(spark, root)).filter(F.col("p_home").isNotNull())
-        rows = (occ.join(probs.select(*MATCH_KEY, "p_home"), MATCH_KEY)
-                .join(priced_matches(spark, root).select(*MATCH_KEY, "result"), MATCH_KEY)
+        rows = (by_season(occ).join(by_season(probs.select(*MATCH_KEY, "p_home")), MATCH_KEY)
+                .join(by_season(priced_matches(spark, root).select(*MATCH_KEY, "result")), MATCH_KEY)
                 .select(*MATCH_KEY, "occupancy", "p_home", F.when(F.col("result") == "H", 1.0).otherwise(0.0).alias("y")))
+        rows = materialize(rows, "crowd_prices", joined_in_place=True)  # read for the moments and for the rows
         # one-row moments, joined map-side (a global window would pull every row into one task)
         moments = rows.agg(F.avg("occupancy").alias("__mu"), F.stddev_samp("occupancy").alias("__sd"))
         return rows.crossJoin(F.broadcast(moments)).select(
