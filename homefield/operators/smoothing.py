@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from homefield.functions.stats import normal_two_sided_p
 from homefield.operators.points import with_points
-from homefield.sources.match_files import MATCH_KEY
+from homefield.sources.match_files import MATCH_KEY, by_season
 
 CURVE_SCHEMA = "curve STRING, grp STRING, x DOUBLE, n BIGINT, mean_delta DOUBLE, smooth DOUBLE"
 
@@ -108,11 +108,11 @@ def curve_points(matches: DataFrame, matchdays: DataFrame, occupancy: DataFrame,
                  bin_width: float = 0.01) -> DataFrame:
     """Points difference against matchday per league and against binned occupancy (all leagues)."""
     m = with_points(matches).select(*MATCH_KEY, (F.col("home_pts") - F.col("away_pts")).alias("delta"))
-    by_day = m.join(matchdays.select(*MATCH_KEY, "matchday"), MATCH_KEY).select(
+    by_day = by_season(m).join(by_season(matchdays.select(*MATCH_KEY, "matchday")), MATCH_KEY).select(
         F.lit("matchday").alias("curve"), F.col("league").alias("grp"), F.col("matchday").cast("double").alias("x"),
         "delta")
     occ = occupancy.filter(F.col("occupancy").isNotNull())
-    by_occ = m.join(occ.select(*MATCH_KEY, "occupancy"), MATCH_KEY).select(
+    by_occ = by_season(m).join(by_season(occ.select(*MATCH_KEY, "occupancy")), MATCH_KEY).select(
         F.lit("occupancy").alias("curve"), F.lit("all").alias("grp"),
         (F.round(F.col("occupancy") / bin_width) * bin_width).alias("x"), "delta")
     return by_day.unionByName(by_occ)
