@@ -7,6 +7,7 @@ import datetime
 import numpy as np
 
 from homefield.operators import elo, form, outcome, schedule
+from homefield.session import materialize
 
 SCHEMA = "league string, season_start int, match_date date, home_team string, away_team string, home_goals int, away_goals int, result string"
 
@@ -31,6 +32,12 @@ def test_factors_within_a_season_need_one_shuffle(spark):
         assert _shuffles(factor) == 1 and factor.count() == 12
 
 
+def test_a_table_kept_by_season_is_not_shuffled_for_a_season(spark):
+    m = materialize(_matches(spark), "matches", dealt_by=["league", "season_start"])
+    for factor in (form.rolling_form(m), form.prematch_ppg(m), form.strength_decile(m), form.matchday(m), form.rest_days(m).select("rest_diff")):
+        assert _shuffles(factor) == 0 and factor.count() == 12
+
+
 def test_rounds_are_joined_without_a_copy_on_every_node(spark, monkeypatch):
     monkeypatch.setattr(schedule, "sized_broadcast", None, raising=False)
     curve = {r.round_no: r for r in schedule.season_round_curve(_matches(spark)).collect()}
