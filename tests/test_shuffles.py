@@ -6,7 +6,9 @@ import datetime
 
 import numpy as np
 
-from homefield.operators import elo, form, outcome, schedule
+from pyspark.sql import functions as F
+
+from homefield.operators import elo, features, form, outcome, schedule
 from homefield.session import materialize
 
 SCHEMA = "league string, season_start int, match_date date, home_team string, away_team string, home_goals int, away_goals int, result string"
@@ -38,6 +40,15 @@ def test_a_table_kept_by_season_is_not_shuffled_for_a_season(spark):
         assert _shuffles(factor) == 0 and factor.count() == 12
 
 
+def test_last_values_before_a_fixture_need_one_shuffle(spark):
+    history = _matches(spark).select(F.col("home_team").alias("team"), "match_date", F.col("away_team").alias("__tie"), "home_goals")
+    probes = spark.createDataFrame([("A0", datetime.date(2020, 8, 5), 1), ("A0", datetime.date(2021, 1, 1), 2), ("C0", datetime.date(2021, 1, 1), 3)],
+                                   "team string, match_date date, fixture_id long")
+    found = features._latest_before(history, probes, ["team"], "home_goals", n=1)
+    assert _shuffles(found) == 1
+    assert {r.fixture_id: r.home_goals for r in found.collect()} == {1: [0], 2: [1], 3: None}
+
+
 def test_rounds_are_joined_without_a_copy_on_every_node(spark, monkeypatch):
     monkeypatch.setattr(schedule, "sized_broadcast", None, raising=False)
     curve = {r.round_no: r for r in schedule.season_round_curve(_matches(spark)).collect()}
