@@ -49,6 +49,12 @@ def test_last_values_before_a_fixture_need_one_shuffle(spark):
     assert {r.fixture_id: r.home_goals for r in found.collect()} == {1: [0], 2: [1], 3: None}
 
 
+def test_ratings_are_written_by_their_reader_only(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(elo, "materialize", lambda df, name="table": written.append(name) or materialize(df, name))
+    assert elo.elo_ratings(_matches(spark)).count() == 12 and "elo_replayed" not in written
+
+
 def test_rounds_are_joined_without_a_copy_on_every_node(spark, monkeypatch):
     monkeypatch.setattr(schedule, "sized_broadcast", None, raising=False)
     curve = {r.round_no: r for r in schedule.season_round_curve(_matches(spark)).collect()}
