@@ -9,7 +9,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from homefield.operators import elo, features, form, outcome, schedule
+from homefield.plans import models
 from homefield.session import materialize
+from homefield.sources.match_files import by_season
 
 SCHEMA = "league string, season_start int, match_date date, home_team string, away_team string, home_goals int, away_goals int, result string"
 
@@ -40,6 +42,14 @@ def test_a_table_kept_by_season_is_not_shuffled_for_a_season(spark):
         assert _shuffles(factor) == 0 and factor.count() == 12
 
 
+def test_feature_rows_stay_dealt_by_season(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "priced_matches", lambda *_: None)
+    monkeypatch.setattr(models, "rated_matches", lambda *_: None)
+    monkeypatch.setattr(features, "match_features", lambda *_: _matches(spark))
+    rows = by_season(models.match_features(spark, str(tmp_path))).groupBy("league", "season_start").count()
+    assert _shuffles(rows) == 0 and [r["count"] for r in rows.collect()] == [6, 6]
+
+
 def test_last_values_before_a_fixture_need_one_shuffle(spark):
     history = _matches(spark).select(F.col("home_team").alias("team"), "match_date", F.col("away_team").alias("__tie"), "home_goals")
     probes = spark.createDataFrame([("A0", datetime.date(2020, 8, 5), 1), ("A0", datetime.date(2021, 1, 1), 2), ("C0", datetime.date(2021, 1, 1), 3)],
