@@ -9,8 +9,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from homefield.operators import elo, features, form, outcome, schedule
-from homefield.plans import models
-from homefield.session import materialize
+from homefield.plans import context, models
+from homefield.session import MATCH_PARTS, materialize, shuffle_parts
 from homefield.sources.match_files import by_season
 
 SCHEMA = "league string, season_start int, match_date date, home_team string, away_team string, home_goals int, away_goals int, result string"
@@ -42,6 +42,19 @@ def test_a_table_kept_by_season_is_not_shuffled_for_a_season(spark):
         assert _shuffles(factor) == 0 and factor.count() == 12
 
 
+def test_more_match_lines_are_dealt_into_more_parts(spark, tmp_path, monkeypatch):
+    spark.range(1000).write.parquet(f"{tmp_path}/match_results.parquet")
+    monkeypatch.setattr(context, "PART_BYTES", 100)
+    context.size_parts(spark, str(tmp_path))
+    try:
+        parts = shuffle_parts(spark)
+        assert parts > int(spark.conf.get("spark.sql.shuffle.partitions")) and by_season(_matches(spark)).rdd.getNumPartitions() == parts
+        kept = by_season(materialize(_matches(spark), "matches", dealt_by=["league", "season_start"]))
+        assert _shuffles(kept) == 0 and kept.count() == 12
+    finally:
+        spark.conf.unset(MATCH_PARTS)
+
+
 def test_feature_rows_stay_dealt_by_season(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(models, "priced_matches", lambda *_: None)
     monkeypatch.setattr(models, "rated_matches", lambda *_: None)
