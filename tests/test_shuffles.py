@@ -55,6 +55,13 @@ def test_more_match_lines_are_dealt_into_more_parts(spark, tmp_path, monkeypatch
         spark.conf.unset(MATCH_PARTS)
 
 
+def test_screened_values_are_not_copied_for_every_column(spark):
+    rows = spark.createDataFrame([(1.0, 0.5, None), (2.0, 0.5, None), (2.0, 0.5, None)], "a double, b double, c double")
+    screened = features.screen_features(rows, ["a", "b", "c"])
+    assert "Expand" not in screened._jdf.queryExecution().executedPlan().toString()
+    assert {r.feature: (r.distinct, r.kept) for r in screened.collect()} == {"a": (2, True), "b": (1, False), "c": (0, False)}
+
+
 def test_feature_rows_stay_dealt_by_season(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(models, "priced_matches", lambda *_: None)
     monkeypatch.setattr(models, "rated_matches", lambda *_: None)
